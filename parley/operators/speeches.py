@@ -49,9 +49,10 @@ def with_text_features(speeches: DataFrame, patterns: Sequence[str],
     """
     df = speeches.withColumn("cleaned_text", tx.clean_paragraphs("text", patterns))
     df = df.withColumn("tokens", tx.tokens("cleaned_text"))
+    known = F.col("tokens").isNotNull()
     df = df.withColumns({
-        "n_tokens": F.size("tokens"),
-        "n_distinct": F.size(F.array_distinct("tokens")),
+        "n_tokens": F.when(known, F.size("tokens")),
+        "n_distinct": F.when(known, F.size(F.array_distinct("tokens"))),
         "vocab_score": tx.vocab_score(F.col("tokens")),
         "lower_tokens": tx.lower_tokens("cleaned_text"),
     })
