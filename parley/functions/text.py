@@ -138,30 +138,45 @@ def _marked(tok: Column) -> Column:
     return tok.rlike(_MARK)
 
 
-def phrase_ngrams(phrases: Column, n: int) -> Column:
+def phrase_parts(phrases: Column) -> Column:
+    """Per phrase, its whitespace tokens prepared for n-grams: ``c`` holds
+    each token stripped to ASCII letters, digits, '_', '-', apostrophe
+    (the characters a gram keeps) and ``m`` whether the raw token carries
+    one of , . ; ! -- computed once and shared by every n."""
+    toks = F.transform(phrases, lambda p: F.filter(F.split(p, " ", -1), lambda x: x != ""))
+    return F.transform(toks, lambda t: F.struct(
+        F.transform(t, lambda w: F.regexp_replace(w, _GRAM_DROP, "")).alias("c"),
+        F.transform(t, _marked).alias("m")))
+
+
+def ngrams_from_parts(parts: Column, n: int) -> Column:
     """N-grams inside each phrase, flattened in text order.
 
     Windows of n consecutive tokens slide by one. For n = 2 a window is
-    kept when its first token carries none of , . ; ! -- for n >= 3 only
-    when no token does. A kept window is joined with spaces and loses
-    every character but ASCII letters, digits, '_', '-', apostrophe and
-    space; nothing is trimmed.
+    kept when its first token is unmarked; for n >= 3 only when no token
+    is marked. A kept window is its stripped tokens joined by single
+    spaces (stripping each token then joining equals stripping the joined
+    text, since spaces are kept); nothing is trimmed.
     """
     if n < 2:
         raise ValueError("n must be at least 2")
-    phrase_tokens = F.transform(phrases, lambda p: F.filter(F.split(p, " ", -1), lambda x: x != ""))
 
-    def windows(t: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(t) - n + 1)
+    def windows(part: Column) -> Column:
+        c, m = part["c"], part["m"]
+        starts = F.sequence(F.lit(1), F.size(c) - n + 1)
         if n == 2:
-            kept = F.filter(starts, lambda i: ~_marked(F.element_at(t, i)))
+            kept = F.filter(starts, lambda i: ~F.element_at(m, i))
         else:
-            kept = F.filter(starts, lambda i: ~F.exists(F.slice(t, i, n), _marked))
-        grams = F.transform(
-            kept, lambda i: F.regexp_replace(F.array_join(F.slice(t, i, n), " "), _GRAM_DROP, ""))
-        return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))
+            kept = F.filter(starts, lambda i: ~F.exists(F.slice(m, i, n), lambda x: x))
+        grams = F.transform(kept, lambda i: F.array_join(F.slice(c, i, n), " "))
+        return F.when(F.size(c) >= n, grams).otherwise(F.array().cast("array<string>"))
+
+    return F.flatten(F.transform(parts, windows))
 
-    return F.flatten(F.transform(phrase_tokens, windows))
+
+def phrase_ngrams(phrases: Column, n: int) -> Column:
+    """N-grams of the phrases (see :func:`ngrams_from_parts`)."""
+    return ngrams_from_parts(phrase_parts(phrases), n)
 
 
 def vocab_score(toks: Column) -> Column:

@@ -58,5 +58,6 @@ def with_text_features(speeches: DataFrame, patterns: Sequence[str],
     })
     if stopwords is not None:
         df = df.withColumn("phrases", tx.split_phrases(F.col("lower_tokens"), stopwords))
-        df = df.withColumns({f"ngrams_{n}": tx.phrase_ngrams(F.col("phrases"), n) for n in sizes})
+        df = df.withColumn("phrase_parts", tx.phrase_parts(F.col("phrases")))
+        df = df.withColumns({f"ngrams_{n}": tx.ngrams_from_parts(F.col("phrase_parts"), n) for n in sizes})
     return df

@@ -47,17 +47,12 @@ def labelled_corpus(spark: SparkSession, data_dir: str, with_stopwords: bool = T
 
 def ngram_rows(corpus: DataFrame, sizes=NGRAM_SIZES) -> DataFrame:
     """One row per n-gram occurrence: speech_id, n, seq, gram (plus speaker
-    when the corpus has one)."""
+    when the corpus has one). One pass over each speech for all n."""
     keep = [c for c in ("speech_id", "speaker") if c in corpus.columns]
-    parts = []
-    for n in sizes:
-        parts.append(corpus.select(*keep, F.lit(n).alias("n"),
-                                   F.posexplode(f"ngrams_{n}").alias("pos", "gram"))
-                     .select(*keep, "n", (F.col("pos") + 1).alias("seq"), "gram"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    per_n = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"ngrams_{n}").alias("grams")) for n in sizes])
+    return (corpus.select(*keep, F.inline(per_n))
+            .select(*keep, "n", F.posexplode("grams").alias("pos", "gram"))
+            .select(*keep, "n", (F.col("pos") + 1).cast("int").alias("seq"), "gram"))
 
 
 # ------------------------------------------------------ table-level jobs

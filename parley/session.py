@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", app_name: str = "parley",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    if master.startswith("local"):
+        # In local mode every task shares the driver heap.
+        conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -83,3 +86,12 @@ def state_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
     """A stable folder for state that must survive restarts of a job
     reading ``data_dir`` (stream checkpoints, merged tables, models)."""
     return f"{work_root(spark)}/parley/state/{purpose}-{data_key(data_dir)}"
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and continue from the
+    written copy: used where one intermediate result feeds several
+    branches, so the costly text work behind it runs once and lost
+    executors do not force a recomputation of its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,0 +1,52 @@
+"""Versioned Parquet tables for jobs that update a table in place.
+
+Plain Parquet cannot be overwritten while it is being read, so a table is
+a folder of immutable versions plus a small commit log::
+
+    <root>/version=<n>/   the table as of version n
+    <root>/_log/          one row per committed version
+
+A version folder is written first and logged second; readers follow the
+log, so a half-written version is never seen and rewriting the same
+version number after a failure is harmless. Jobs that derive version
+``n + 1`` from version ``n`` (for example one streaming micro-batch) are
+therefore idempotent when replayed. With a table format that supports
+MERGE (Delta Lake, Iceberg) the same jobs become a MERGE INTO.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def latest_version(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(f"{self.root}/_log").agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row[0] is None else int(row[0])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        if version is None:
+            version = self.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"table {self.root} has no committed version")
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            self._version_path(version))
+        (self.spark.createDataFrame([(version,)], "version long")
+         .write.mode("append").parquet(f"{self.root}/_log"))
