@@ -2,6 +2,7 @@
 
 import pytest
 
+from parley.plans import attribution as at
 from parley.plans import speech_text as st
 from parley.plans import walkthrough as wk
 from tests.compare import assert_same_rows, duck
@@ -17,6 +18,7 @@ CASES = [
     (st.strip_speech_asides, st.STRIP_SPEECH_ASIDES_SQL),
     (st.strip_speech_quotes, st.STRIP_SPEECH_QUOTES_SQL),
     (st.speech_paragraphs, st.SPEECH_PARAGRAPHS_SQL),
+    (at.train_test_assignment, at.TRAIN_TEST_ASSIGNMENT_SQL),
     (wk.text_line_words, wk.TEXT_LINE_WORDS_SQL),
     (wk.word_frequencies, wk.WORD_FREQUENCIES_SQL),
     (wk.file_word_totals, wk.FILE_WORD_TOTALS_SQL),
