@@ -65,3 +65,8 @@ def test_students_by_name_order(spark, data_dir):
     assert names[:len(nulls)] == nulls
     rest = names[len(nulls):]
     assert rest == sorted(rest, key=lambda s: s.encode("utf-8"))
+
+
+def test_monthly_counts_batch_matches_sql(spark, data_dir):
+    from parley.plans import streams
+    assert_same_rows(streams.monthly_counts_batch(spark, data_dir), duck(data_dir), streams.MONTHLY_COUNTS_SQL)
