@@ -98,6 +98,33 @@ def speaker_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_index(labels)
 
 
+_SPLIT_SQL = """
+SELECT speech_id, speaker,
+       CASE WHEN ('0x' || substr(md5('123:' || speech_id::VARCHAR), 1, 8))::UBIGINT % 100 < 80
+            THEN 'train' ELSE 'test' END AS split,
+       NULLIF(trim(speaker, ' ' || chr(9) || chr(10) || chr(13)), '') AS label
+FROM (SELECT *, row_number() OVER (PARTITION BY speech_id ORDER BY ingested_at DESC) AS rn FROM speeches)
+WHERE rn = 1
+"""
+
+SPEAKER_LABEL_INDEX_SQL = f"""
+SELECT label AS speaker, COUNT(*)::BIGINT AS n,
+       (row_number() OVER (ORDER BY COUNT(*) DESC, encode(label)) - 1)::DOUBLE AS label_index
+FROM ({_SPLIT_SQL}) WHERE split = 'train' AND label IS NOT NULL GROUP BY label
+"""
+
+MAJORITY_BASELINE_ACCURACY_SQL = f"""
+WITH idx AS ({SPEAKER_LABEL_INDEX_SQL}),
+     top AS (SELECT speaker FROM idx WHERE label_index = 0),
+     test AS (SELECT label FROM ({_SPLIT_SQL}) WHERE split = 'test' AND label IS NOT NULL)
+SELECT (SELECT speaker FROM top) AS majority_speaker, COUNT(*)::BIGINT AS n_test,
+       COUNT(*) FILTER (WHERE label = (SELECT speaker FROM top))::BIGINT AS n_correct,
+       COUNT(*) FILTER (WHERE label = (SELECT speaker FROM top)) / NULLIF(COUNT(*), 0) AS accuracy,
+       1 - COUNT(*) FILTER (WHERE label = (SELECT speaker FROM top)) / NULLIF(COUNT(*), 0) AS test_error
+FROM test
+"""
+
+
 def train_speaker_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the training speeches, save it, describe it."""
     path = model_dir(spark, data_dir)
@@ -176,3 +203,66 @@ def attribute_unlabeled_speeches(spark: SparkSession, data_dir: str) -> DataFram
     prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir))
     return (score(model, prepared.where(F.col("label").isNull()))
             .select("speech_id", "predicted_speaker", "probability"))
+
+
+# ------------------------------------------------------ after the merge
+
+def attribution_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speaker attribution rerun on the speeches table after merging the
+    feed's changes: split, features and settings unchanged, model refitted
+    on the merged training rows (and saved beside the first model)."""
+    from parley.plans.feed import merged_speeches
+    signature = input_signature(spark, data_dir, MODEL_INPUTS + ("speech_feed",))
+    path = f"{state_dir(spark, 'speaker-forest-merged', data_dir)}/{fingerprint(signature, SETTINGS)}"
+    prepared = prepared_speeches(spark, data_dir, merged_speeches(spark, data_dir))
+    if path not in _LOADED:
+        try:
+            _LOADED[path] = load_model(path)
+        except Exception:
+            _LOADED[path] = fit_and_save(spark, prepared, path)
+    return attribution_rows(_LOADED[path], prepared)
+
+
+# -------------------------------------------------- the original wiring
+
+def attribution_reference_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classic workshop wiring, kept for comparison with the fixed
+    pipeline: IDF fitted on all speeches before the split, the bigram block
+    assembled three times (plus the score, 301 values), an unseeded-order
+    random 80/20 split with seed 123, and the forest fitted on all rows
+    including the test rows. Reports the resulting test error next to the
+    row counts; the fixed pipeline is :func:`speaker_attribution`.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.feature import IDF, StringIndexer, VectorAssembler
+
+    from parley.operators.features import hashing_tf
+    from parley.session import materialize
+
+    prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir))
+    rows = prepared.where(F.col("label").isNotNull()).select(
+        "speech_id", "label", "vocab", *[f"ngrams_{n}" for n in SETTINGS.sizes])
+    features = Pipeline(stages=[
+        *[hashing_tf(n, SETTINGS.num_buckets) for n in SETTINGS.sizes],
+        *[IDF(inputCol=f"tf_{n}", outputCol=f"tfidf_{n}") for n in SETTINGS.sizes],
+        VectorAssembler(inputCols=["tfidf_2", "tfidf_2", "tfidf_2", "vocab"], outputCol="features"),
+    ]).fit(rows)
+    data = materialize(features.transform(rows).select("speech_id", "label", "features"))
+    train, test = data.randomSplit([0.8, 0.2], 123)
+    indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep").fit(train)
+    forest = RandomForestClassifier(
+        labelCol="label_idx", featuresCol="features", numTrees=SETTINGS.num_trees,
+        maxDepth=SETTINGS.max_depth, maxBins=SETTINGS.max_bins, impurity=SETTINGS.impurity,
+        featureSubsetStrategy=SETTINGS.feature_subset, seed=SETTINGS.seed,
+        maxMemoryInMB=SETTINGS.max_memory_mb)
+    model = forest.fit(indexer.transform(data))
+    predictions = model.transform(indexer.transform(test))
+    accuracy = MulticlassClassificationEvaluator(
+        labelCol="label_idx", predictionCol="prediction", metricName="accuracy").evaluate(predictions)
+    counts = data.agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.select(
+        "n_rows", F.lit(test.count()).cast("long").alias("n_test"),
+        F.lit(model.numFeatures).cast("int").alias("num_features"),
+        F.lit(accuracy).alias("accuracy"), F.lit(1.0 - accuracy).alias("test_error"))
