@@ -36,12 +36,13 @@ def approx_bigram_heavy_hitters(spark: SparkSession, data_dir: str, share: float
     """2-grams holding at least ``share`` of all 2-gram occurrences.
 
     Counts are exact (partial aggregation per gram, then one shuffle on
-    the gram), which meets any error bound; the threshold is a scalar
-    subquery over the same rows.
+    the gram), which meets any error bound. The total is a scalar subquery
+    over the per-gram counts, so it reuses the same exchange and the text
+    is processed once.
     """
     grams = labelled_corpus(spark, data_dir).select(F.explode("ngrams_2").alias("gram"))
-    total = grams.select(F.count(F.lit(1))).scalar()
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("approx_count"))
+    total = counts.select(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= total * F.lit(share))
 
 

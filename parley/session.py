@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Transcript cleaning is CPU-bound per byte, so shuffle output feeding
+    # it should not be coalesced into a few large partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
