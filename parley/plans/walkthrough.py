@@ -173,11 +173,15 @@ def list_first_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_pair_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct lists per ordered pair.
 
-    Counting per (list_id, left, right) first keeps the per-list step
-    local; one shuffle on the pair follows.
+    Each list's pairs (at most k(k-1)/2 for k words) are reduced inside the
+    row to distinct pairs with their repeat counts, so one shuffle on the
+    pair follows, with map-side partial sums.
     """
-    pairs = word_pairs(spark, data_dir)
-    per_list = pairs.groupBy("list_id", "left", "right").agg(F.count(F.lit(1)).alias("c"))
+    lists = _lists(spark, data_dir).select(pairs_only(pair_combinations(F.col("words"))).alias("p"))
+    per_list = lists.select(F.inline(F.transform(
+        F.array_distinct("p"),
+        lambda q: F.struct(q["left"].alias("left"), q["right"].alias("right"),
+                           F.size(F.filter("p", lambda x: x.eqNullSafe(q))).alias("c")))))
     return (per_list.groupBy("left", "right")
             .agg(F.sum("c").cast("long").alias("n"), F.count(F.lit(1)).alias("n_lists")))
 
@@ -290,8 +294,13 @@ UNION SELECT value FROM number_bags WHERE bag = 'right'
 
 
 def number_bag_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set intersection; null matches null, as in SQL INTERSECT."""
-    return _bag(spark, data_dir, "left").intersect(_bag(spark, data_dir, "right"))
+    """Set intersection; null matches null, as in SQL INTERSECT.
+
+    Both bags are reduced to distinct values first (map-side), so a value
+    repeated millions of times never reaches the semi-join as millions of
+    rows in one task.
+    """
+    return _bag(spark, data_dir, "left").distinct().intersect(_bag(spark, data_dir, "right").distinct())
 
 
 NUMBER_BAG_INTERSECTION_SQL = """
