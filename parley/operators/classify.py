@@ -24,7 +24,7 @@ TRAIN_PERCENT = 80
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Random-forest settings; the defaults are the classic workshop model."""
+    """Random-forest settings; the defaults are the standard speaker model."""
     num_trees: int = 1000
     max_depth: int = 4
     max_bins: int = 32

@@ -1,7 +1,7 @@
 """Speaker attribution: split, label index, forest training, scoring and
 evaluation.
 
-Features follow the classic recipe: paragraph-cleaned text, phrase
+Features: paragraph-cleaned text, phrase
 n-grams for n = 2, 3, 4 hashed into 100 buckets each and IDF-weighted,
 plus the vocabulary score -- 301 values. IDF and the forest are fitted on
 training rows only. The fitted scoring model is saved under the session's
@@ -226,7 +226,7 @@ def attribution_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------- the original wiring
 
 def attribution_reference_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classic workshop wiring, kept for comparison with the fixed
+    """The legacy wiring of the speaker model, kept for comparison with the fixed
     pipeline: IDF fitted on all speeches before the split, the bigram block
     assembled three times (plus the score, 301 values), an unseeded-order
     random 80/20 split with seed 123, and the forest fitted on all rows

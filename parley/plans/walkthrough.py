@@ -2,7 +2,7 @@
 number bags: word counts, pair generation, keyed groups, joins, sorts,
 aggregates and set operations.
 
-Where plain SQL states the result, the reference SQL sits next to the job
+Where plain SQL states the result, that SQL sits next to the job
 (``*_SQL`` constants, written for DuckDB over the tables as views).
 """
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.text import strip_ws
+from parley.sources.files import read_text_lines
 from parley.sources.tables import read_table
 
 # Upper bounds on what may be inlined into a plan. Lists beyond these
@@ -55,3 +56,18 @@ def label_patterns(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
     table = label_pattern_table(read_table(spark, data_dir, "speaker_labels"))
     rows = _bounded_collect(table, MAX_LABEL_PATTERNS, "label patterns")
     return sorted((r.position, r.pattern) for r in rows)
+
+
+def wordlist_from_text(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """A word list kept as a text file, one entry per line.
+
+    As a set: distinct trimmed entries, blanks dropped (column ``word``).
+    Ordered: every non-blank trimmed entry with its 1-based line number
+    (columns ``position``, ``pattern``), for lists whose order matters such
+    as label patterns.
+    """
+    lines = read_text_lines(spark, path).select("line_no", strip_ws(F.col("line")).alias("entry"))
+    lines = lines.where(F.col("entry") != "")
+    if ordered:
+        return lines.select(F.col("line_no").cast("int").alias("position"), F.col("entry").alias("pattern"))
+    return lines.select(F.col("entry").alias("word")).distinct()
