@@ -411,3 +411,36 @@ def stopword_share_by_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("n_stop"))
             .withColumn("stop_share", F.try_divide(F.col("n_stop").cast("double"),
                                                    F.nullif(F.col("n_tokens"), F.lit(0)).cast("double"))))
+
+
+def speaker_distinctive_bigrams(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each speaker's k most distinctive 2-grams against all other speakers.
+
+    Log-odds ratio with an informative Dirichlet prior (Monroe, Colaresi
+    and Quinn, 2008), the prior being the corpus counts: for speaker i and
+    gram w, with y the counts, n the totals and a_w = y_w, a_0 = n,
+
+        d = log((y_iw + a_w) / (n_i + a_0 - y_iw - a_w))
+          - log((y_jw + a_w) / (n_j + a_0 - y_jw - a_w))     (j: everyone else)
+        z = d / sqrt(1 / (y_iw + a_w) + 1 / (y_jw + a_w))
+
+    Ranked by z descending, ties by gram. Per-(speaker, gram) counts are
+    combined map-side; speaker totals are one row per speaker and corpus
+    gram counts one row per gram; the rank filter becomes a partial
+    per-partition limit before the final exchange.
+    """
+    corpus = labelled_corpus(spark, data_dir).select("speaker", "ngrams_2")
+    counts = (corpus.select("speaker", F.explode("ngrams_2").alias("gram"))
+              .groupBy("speaker", "gram").agg(F.count(F.lit(1)).alias("y_i")))
+    speakers = counts.groupBy("speaker").agg(F.sum("y_i").alias("n_i"))
+    grams = counts.groupBy("gram").agg(F.sum("y_i").alias("y_w"))
+    total = speakers.select(F.sum("n_i")).scalar()
+    df = counts.join(speakers, "speaker").join(grams, "gram")
+    y_i, n_i, y_w = (F.col(c).cast("double") for c in ("y_i", "n_i", "y_w"))
+    n = total.cast("double")
+    y_j, n_j = y_w - y_i, n - n_i
+    delta = (F.log((y_i + y_w) / (n_i + n - y_i - y_w)) - F.log((y_j + y_w) / (n_j + n - y_j - y_w)))
+    z = delta / F.sqrt(F.lit(1.0) / (y_i + y_w) + F.lit(1.0) / (y_j + y_w))
+    ranked = df.select("speaker", "gram", F.col("y_i").alias("n"), z.alias("z"))
+    rank = F.row_number().over(Window.partitionBy("speaker").orderBy(F.col("z").desc(), F.col("gram").asc()))
+    return ranked.withColumn("rank", rank).where(F.col("rank") <= k).select("speaker", "rank", "gram", "n", "z")

@@ -163,3 +163,35 @@ def test_first_word_groups_and_group_sizes(spark, word_lists):
     want = {r["list_id"]: (r["words"][0], r["words"][1], sizes[(r["words"][0], r["words"][1])])
             for r in lists if r["words"] and len(r["words"]) >= 2}
     assert {r.list_id: (r.left, r.right, r.n_lists) for r in rows} == want
+
+
+def test_speaker_distinctive_bigrams(spark, corpus):
+    d, rows, _, _ = corpus
+    counts = defaultdict(Counter)
+    for r in rows:
+        if r["speaker"]:
+            counts[r["speaker"]].update(r["grams"][2])
+    corpus_counts = Counter()
+    for c in counts.values():
+        corpus_counts.update(c)
+    n = sum(corpus_counts.values())
+    want = {}
+    for s, c in counts.items():
+        n_i = sum(c.values())
+        scored = []
+        for g, y_i in c.items():
+            a = corpus_counts[g]
+            y_j, n_j = a - y_i, n - n_i
+            delta = math.log((y_i + a) / (n_i + n - y_i - a)) - math.log((y_j + a) / (n_j + n - y_j - a))
+            scored.append((g, y_i, delta / math.sqrt(1 / (y_i + a) + 1 / (y_j + a))))
+        scored.sort(key=lambda t: (-t[2], t[0].encode("utf-8")))
+        for i, (g, y, z) in enumerate(scored[:10]):
+            want[(s, i + 1)] = (g, y, z)
+    got = {(r.speaker, r.rank): (r.gram, r.n, r.z) for r in st.speaker_distinctive_bigrams(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for key, (g, y, z) in want.items():
+        assert math.isclose(got[key][2], z, rel_tol=1e-9)
+        if got[key][0] != g:
+            # Only grams whose scores agree to rounding may swap places.
+            assert any(math.isclose(w[2], z, rel_tol=1e-12) for k2, w in want.items()
+                       if k2[0] == key[0] and w[0] == got[key][0])
