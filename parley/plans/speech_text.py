@@ -15,6 +15,7 @@ from parley.functions import text as tx
 from parley.functions.time import MICROS_PER_DAY, lag_micros, utc_year
 from parley.operators.speeches import (
     NGRAM_SIZES, current_versions, trimmed_speaker, with_text_features)
+from parley.session import materialize
 from parley.sources.tables import SPEECH_COLUMNS, SPEECH_TABLES, read_table
 from parley.sources.wordlists import (
     label_pattern_table, label_patterns, stopword_list, stopword_sets)
@@ -425,13 +426,14 @@ def speaker_distinctive_bigrams(spark: SparkSession, data_dir: str, k: int = 10)
         z = d / sqrt(1 / (y_iw + a_w) + 1 / (y_jw + a_w))
 
     Ranked by z descending, ties by gram. Per-(speaker, gram) counts are
-    combined map-side; speaker totals are one row per speaker and corpus
-    gram counts one row per gram; the rank filter becomes a partial
+    combined map-side and materialised once (they feed the speaker totals,
+    the corpus gram counts, the grand total and the scores, and are far
+    smaller than the text); the rank filter becomes a partial
     per-partition limit before the final exchange.
     """
     corpus = labelled_corpus(spark, data_dir).select("speaker", "ngrams_2")
-    counts = (corpus.select("speaker", F.explode("ngrams_2").alias("gram"))
-              .groupBy("speaker", "gram").agg(F.count(F.lit(1)).alias("y_i")))
+    counts = materialize(corpus.select("speaker", F.explode("ngrams_2").alias("gram"))
+                         .groupBy("speaker", "gram").agg(F.count(F.lit(1)).alias("y_i")))
     speakers = counts.groupBy("speaker").agg(F.sum("y_i").alias("n_i"))
     grams = counts.groupBy("gram").agg(F.sum("y_i").alias("y_w"))
     total = speakers.select(F.sum("n_i")).scalar()
