@@ -20,6 +20,8 @@ STOP = {"the", "of", "is", "a", "it", "and", "to"}
 PIECES = ["the", "of", "a", "it", "and", "tea", "green", "Café", "ÉCOLE", "c#", "x.", "y,", "z;", "w!",
           "q?", "k:", "(", ")", "[", "]", '"', "“", "”", " ", "  ", "\n", "\r", "\t", "\xa0", " ",
           "\x1c", "MODERATOR:", "The Governor's", "QUILL", "#", "-", "'", "_", "9", "–"]
+# Made-up dirty text for the test: fragments of labels, asides, quotes,
+# odd whitespace and punctuation glued together at random.
 texts = hs.lists(hs.lists(hs.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=30)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 

@@ -16,6 +16,7 @@ def _write(name, text):
 
 
 def test_wordlist_set_and_order(spark):
+    # Made-up label list for the test, with blank and padded entries.
     folder = _write("labels.txt", "HOST: \nHOST \n\n  The Chair. \nHOST \n \t\n")
     ordered = [tuple(r) for r in wordlist_from_text(spark, folder, ordered=True).orderBy("position").collect()]
     assert ordered == [(1, "HOST:"), (2, "HOST"), (4, "The Chair."), (5, "HOST")]

@@ -1,4 +1,5 @@
-"""Worked cases for the transcript column functions."""
+"""Worked cases for the transcript column functions. The transcript
+snippets and labels below are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F
