@@ -20,11 +20,13 @@ HEAVY_SHARE = 0.001
 
 
 def approx_distinct_bigrams_per_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct 2-grams per trimmed speaker (HyperLogLog++)."""
     grams = labelled_corpus(spark, data_dir).select("speaker", F.explode("ngrams_2").alias("gram"))
     return grams.groupBy("speaker").agg(F.approx_count_distinct("gram", DISTINCT_RSD).alias("approx_distinct"))
 
 
 def approx_richness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of vocabulary richness per speaker."""
     scores = (labelled_corpus(spark, data_dir, with_stopwords=False)
               .where(F.col("vocab_score").isNotNull()).select("speaker", "vocab_score"))
     q = F.percentile_approx("vocab_score", [0.5, 0.9], QUANTILE_ACCURACY)
@@ -47,6 +49,7 @@ def approx_bigram_heavy_hitters(spark: SparkSession, data_dir: str, share: float
 
 
 def approx_speaker_speech_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct speech ids per raw speaker value (HyperLogLog++)."""
     speeches = read_table(spark, data_dir, "speeches")
     return speeches.groupBy("speaker").agg(
         F.approx_count_distinct("speech_id", DISTINCT_RSD).alias("approx_speeches"))

@@ -79,6 +79,7 @@ def speaker_model(spark: SparkSession, data_dir: str):
 # ------------------------------------------------------------------ jobs
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 80/20 train/test assignment of each current speech."""
     return current_speeches(spark, data_dir).select("speech_id", split_of(F.col("speech_id")).alias("split"))
 
 
@@ -91,6 +92,7 @@ FROM (SELECT DISTINCT speech_id FROM speeches)
 
 
 def speaker_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training speaker labels indexed by frequency, most frequent first."""
     labels = (current_speeches(spark, data_dir)
               .where(split_of(F.col("speech_id")) == "train")
               .select(trimmed_speaker().alias("speaker"))
@@ -168,10 +170,12 @@ def accuracy_of(rows: DataFrame) -> DataFrame:
 
 
 def attribution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and test error of the forest on the labelled test speeches."""
     return accuracy_of(speaker_attribution(spark, data_dir))
 
 
 def speaker_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test speeches per (true speaker, predicted speaker)."""
     return (speaker_attribution(spark, data_dir)
             .groupBy("speaker", "predicted_speaker").agg(F.count(F.lit(1)).alias("n")))
 

@@ -19,6 +19,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speech_hashed_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed 2/3/4-gram counts per speech in 100 buckets."""
     return _counts(spark, data_dir)
 
 
@@ -30,6 +31,7 @@ def _weights(spark: SparkSession, data_dir: str, counts: DataFrame) -> DataFrame
 
 
 def ngram_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDF weight of every (n, bucket) over all current speeches."""
     return _weights(spark, data_dir, _counts(spark, data_dir))
 
 

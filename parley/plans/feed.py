@@ -17,11 +17,13 @@ from parley.sources.tables import SPEECHES_SCHEMA, read_table
 
 
 def sanitize_feed_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed payloads decoded as UTF-8, ill-formed bytes replaced by U+FFFD."""
     feed = read_table(spark, data_dir, "speech_feed")
     return feed.select("feed_id", payload_text(F.col("payload")).alias("payload_text"))
 
 
 def feed_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows and repeated deliveries of identical payloads, per channel."""
     return copy_groups(read_table(spark, data_dir, "speech_feed"))
 
 

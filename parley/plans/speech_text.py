@@ -24,6 +24,7 @@ from parley.sources.wordlists import (
 # ---------------------------------------------------------------- inputs
 
 def current_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ingested row of each speech id."""
     return current_versions(read_table(spark, data_dir, "speeches"))
 
 
@@ -75,6 +76,7 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def speech_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ingested row of each speech id (the current speeches)."""
     return current_speeches(spark, data_dir)
 
 
@@ -171,6 +173,7 @@ GROUP BY 1
 # ----------------------------------------------------------- word lists
 
 def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop-word lists as sets of trimmed words."""
     return stopword_sets(read_table(spark, data_dir, "stopwords"))
 
 
@@ -182,6 +185,7 @@ WHERE trim(word, ' ' || chr(9) || chr(10) || chr(13)) <> ''
 
 
 def label_pattern_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label patterns, trimmed, blanks removed, with their position."""
     return label_pattern_table(read_table(spark, data_dir, "speaker_labels"))
 
 
@@ -200,6 +204,7 @@ def _text_job(spark: SparkSession, data_dir: str, fn) -> DataFrame:
 
 
 def strip_speech_asides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bracketed asides deleted from each current speech."""
     return _text_job(spark, data_dir, tx.strip_asides)
 
 
@@ -211,6 +216,7 @@ FROM ({CURRENT_SPEECHES_SQL})
 
 
 def strip_speech_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ASCII double quotes deleted from each current speech."""
     return _text_job(spark, data_dir, tx.strip_quotes)
 
 
@@ -221,6 +227,7 @@ SELECT speech_id, replace(text, '"', '') AS text_out FROM ({CURRENT_SPEECHES_SQL
 
 
 def strip_speaker_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speaker-label patterns deleted from each current speech."""
     patterns = patterns_of(spark, data_dir)
     return _text_job(spark, data_dir, lambda c: tx.strip_labels(c, patterns))
 
@@ -308,6 +315,7 @@ def label_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: speeches, null texts, texts emptied by cleaning, characters before and after."""
     corpus = speech_corpus(spark, data_dir, with_stopwords=False)
     return corpus.agg(
         F.count(F.lit(1)).alias("n_speeches"),
@@ -320,21 +328,25 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------- tokens, phrases, n-grams
 
 def speech_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased whitespace tokens of each current speech's cleaned text."""
     corpus = speech_corpus(spark, data_dir, with_stopwords=False)
     return corpus.select("speech_id", F.col("lower_tokens").alias("tokens"),
                          F.when(F.col("lower_tokens").isNotNull(), F.size("lower_tokens")).alias("n_tokens"))
 
 
 def vocabulary_richness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-token ratio of each current speech's cleaned text."""
     corpus = speech_corpus(spark, data_dir, with_stopwords=False)
     return corpus.select("speech_id", "n_tokens", "n_distinct", "vocab_score")
 
 
 def speech_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases between stop words of each current speech."""
     return speech_corpus(spark, data_dir).select("speech_id", "phrases")
 
 
 def speech_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per 2/3/4-gram of each current speech, in text order."""
     corpus = speech_corpus(spark, data_dir).select("speech_id", *[f"ngrams_{n}" for n in NGRAM_SIZES])
     return ngram_rows(corpus)
 
@@ -370,6 +382,7 @@ def top_bigrams_per_speaker(spark: SparkSession, data_dir: str, k: int = 10) ->
 # ------------------------------------------------------ speaker reports
 
 def speaker_vocab_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per speaker: speeches, tokens, speeches emptied by cleaning, mean richness."""
     corpus = speech_corpus(spark, data_dir, with_stopwords=False)
     return (corpus.withColumn("speaker", trimmed_speaker())
             .groupBy("speaker")
@@ -380,6 +393,7 @@ def speaker_vocab_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speaker_yearly_richness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean vocabulary richness per speaker and UTC delivery year."""
     corpus = labelled_corpus(spark, data_dir, with_stopwords=False)
     return (corpus.where(F.col("delivered_at").isNotNull())
             .withColumn("year", utc_year(F.col("delivered_at")))
@@ -388,6 +402,7 @@ def speaker_yearly_richness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paragraph_retention_by_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of line-feed pieces kept by paragraph cleaning, per speaker."""
     patterns = patterns_of(spark, data_dir)
     speeches = (current_speeches(spark, data_dir)
                 .where(F.col("text").isNotNull())
@@ -403,6 +418,7 @@ def paragraph_retention_by_speaker(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stopword_share_by_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each speaker's tokens that are core stop words."""
     stop = stopword_list(spark, data_dir)
     corpus = labelled_corpus(spark, data_dir, with_stopwords=False)
     n_stop = F.size(F.filter("lower_tokens", lambda w: w.isin(stop))) if stop else F.lit(0)

@@ -29,6 +29,7 @@ def speech_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None
 
 
 def speech_stream_monthly_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Streamed speeches per speaker and UTC delivery month, late rows included."""
     root = state_dir(spark, "monthly-counts", data_dir)
     source = speeches_source(spark, data_dir, "speeches.parquet", max_files)
     return monthly_counts_stream(spark, source, root).read()
@@ -65,6 +66,7 @@ def change_scorer(spark: SparkSession, data_dir: str):
 
 
 def speech_stream_scoring(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Streamed valid upserts scored by the saved speaker model."""
     scorer = change_scorer(spark, data_dir)
     root = f"{state_dir(spark, 'feed-scoring', data_dir)}/{model_dir(spark, data_dir).rsplit('/', 1)[-1]}"
     source = feed_source(spark, data_dir, "speech_feed.parquet", max_files)

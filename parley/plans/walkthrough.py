@@ -58,6 +58,7 @@ GROUP BY word
 
 
 def file_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and single-space words per transcript file."""
     lines = read_table(spark, data_dir, "text_lines")
     return (lines.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -89,11 +90,13 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_pair_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ordered position pairs of each word list, as one array."""
     lists = _lists(spark, data_dir)
     return lists.select("list_id", pairs_only(pair_combinations(F.col("words"))).alias("pairs"))
 
 
 def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs of each list, one row per pair with positions."""
     lists = _lists(spark, data_dir)
     return (lists.select("list_id", F.inline(pair_combinations(F.col("words"))))
             .select("list_id", F.col("i").cast("int"), F.col("j").cast("int"), "left", "right"))
@@ -277,6 +280,7 @@ def _bag(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def number_bag_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of the 'left' bag."""
     return _bag(spark, data_dir, "left").distinct()
 
 
@@ -284,6 +288,7 @@ NUMBER_BAG_DISTINCT_SQL = "SELECT DISTINCT value FROM number_bags WHERE bag = 'l
 
 
 def number_bag_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set union of the 'left' and 'right' bags."""
     return _bag(spark, data_dir, "left").union(_bag(spark, data_dir, "right")).distinct()
 
 
@@ -310,6 +315,7 @@ INTERSECT SELECT value FROM number_bags WHERE bag = 'right'
 
 
 def number_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bagged integer labelled even or odd."""
     bags = read_table(spark, data_dir, "number_bags")
     return bags.select("bag", "value", parity(F.col("value")).alias("parity"))
 
@@ -321,6 +327,7 @@ FROM number_bags
 
 
 def parity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even, odd and null values per bag."""
     return number_parity(spark, data_dir).groupBy("bag", "parity").agg(F.count(F.lit(1)).alias("n"))
 
 
