@@ -96,5 +96,9 @@ def materialize(df):
     written copy: used where one intermediate result feeds several
     branches, so the costly text work behind it runs once and lost
     executors do not force a recomputation of its lineage."""
-    work_root(df.sparkSession)
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        # The setting was given after start-up; register it now.
+        spark.sparkContext.setCheckpointDir(f"{root}/parley/rdd-checkpoints")
     return df.checkpoint(eager=True)
