@@ -68,15 +68,26 @@ def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append
     query.awaitTermination()
 
 
+def _merge_first_deliveries(previous: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Kept first deliveries after a micro-batch: only digests the batch
+    delivered again are re-aggregated; every other kept row is carried
+    over as it is."""
+    touched = new.select("digest").distinct()
+    carried = previous.join(touched, "digest", "left_anti")
+    redone = first_deliveries(previous.join(touched, "digest", "left_semi").unionByName(new), columns)
+    return carried.unionByName(redone.select(*columns))
+
+
 def ingest_feed_stream(spark: SparkSession, source: DataFrame, base: DataFrame, root: str) -> SnapshotTable:
     """Validate, quarantine, deduplicate and merge a feed stream into a
     speeches table under ``root``; returns the table.
 
     ``root`` holds the stream checkpoint, the quarantine (one folder per
     micro-batch), the kept first deliveries and the merged table, whose
-    version 0 is ``base``. Each micro-batch merges all kept changes into
-    the base again, so a change arriving late never overrides a newer one
-    and a repeated delivery is applied once.
+    version 0 is ``base``. A micro-batch recomputes only the speech ids it
+    touches, from the base row and all kept changes of those ids, so a
+    change arriving late never overrides a newer one and a repeated
+    delivery is applied once; other rows are carried over.
     """
     kept = SnapshotTable(spark, f"{root}/changes", KEPT_SCHEMA)
     speeches = SnapshotTable(spark, f"{root}/speeches", SPEECHES_SCHEMA)
@@ -89,12 +100,17 @@ def ingest_feed_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
             quarantine_rows(validated).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
             new = (validated.where(F.col("reason").isNull())
                    .withColumn("digest", payload_digest(F.col("payload"))).select(*KEPT_COLUMNS))
-            changes = first_deliveries(kept.read(batch_id).unionByName(new), KEPT_COLUMNS)
-            kept.commit(changes, batch_id + 1)
+            kept.commit(_merge_first_deliveries(kept.read(batch_id), new, KEPT_COLUMNS), batch_id + 1)
+            # Every speech the batch delivers a change for, including an
+            # earlier delivery of a payload already kept.
+            affected = new.select("speech_id").distinct()
+            changes = kept.read(batch_id + 1).join(affected, "speech_id", "left_semi")
+            redone = merge_changes(speeches.read(0).join(affected, "speech_id", "left_semi"),
+                                   changes.select(*CHANGE_COLUMNS))
+            carried = speeches.read(batch_id).join(affected, "speech_id", "left_anti")
+            speeches.commit(carried.unionByName(redone), batch_id + 1)
         finally:
             validated.unpersist()
-        merged = merge_changes(speeches.read(0), kept.read(batch_id + 1).select(*CHANGE_COLUMNS))
-        speeches.commit(merged, batch_id + 1)
 
     _run(source, process, f"{root}/checkpoint")
     return speeches
@@ -152,8 +168,7 @@ def scoring_stream(spark: SparkSession, source: DataFrame, score_changes, root:
             upserts = (validated.where(F.col("reason").isNull() & (F.col("op") == "upsert"))
                        .withColumn("digest", payload_digest(F.col("payload"))))
             new = score_changes(upserts).select(*columns)
-            rows = first_deliveries(scored.read(batch_id).unionByName(new), columns)
-            scored.commit(rows, batch_id + 1)
+            scored.commit(_merge_first_deliveries(scored.read(batch_id), new, columns), batch_id + 1)
         finally:
             validated.unpersist()
 
