@@ -30,8 +30,6 @@ _TWO_TOKENS = rf"(?U)[^{_WS}]+[{_WS}]+[^{_WS}]"
 ASIDE_PATTERN = r"[(\[][^\n]*?[)\]]"
 # Characters an n-gram keeps: ASCII letters, digits, '_', '-', "'", space.
 _GRAM_DROP = r"[^A-Za-z0-9_' -]"
-# Punctuation that marks a token as ending a clause.
-_MARK = r"[,.;!]"
 
 
 def _col(c: Column | str) -> Column:
@@ -134,49 +132,39 @@ def split_phrases(toks: Column, stopwords: Sequence[str]) -> Column:
     return F.split(F.array_join(mask_stopwords(toks, stopwords), " "), "# ", -1)
 
 
-def _marked(tok: Column) -> Column:
-    return tok.rlike(_MARK)
+def ngram_pattern(n: int) -> str:
+    """A regex whose group 1 captures, at every token start of a phrase,
+    the window of n tokens that the punctuation rule keeps.
 
-
-def phrase_parts(phrases: Column) -> Column:
-    """Per phrase, its whitespace tokens prepared for n-grams: ``c`` holds
-    each token stripped to ASCII letters, digits, '_', '-', apostrophe
-    (the characters a gram keeps) and ``m`` whether the raw token carries
-    one of , . ; ! -- computed once and shared by every n."""
-    toks = F.transform(phrases, lambda p: F.filter(F.split(p, " ", -1), lambda x: x != ""))
-    return F.transform(toks, lambda t: F.struct(
-        F.transform(t, lambda w: F.regexp_replace(w, _GRAM_DROP, "")).alias("c"),
-        F.transform(t, _marked).alias("m")))
-
-
-def ngrams_from_parts(parts: Column, n: int) -> Column:
-    """N-grams inside each phrase, flattened in text order.
-
-    Windows of n consecutive tokens slide by one. For n = 2 a window is
-    kept when its first token is unmarked; for n >= 3 only when no token
-    is marked. A kept window is its stripped tokens joined by single
-    spaces (stripping each token then joining equals stripping the joined
-    text, since spaces are kept); nothing is trimmed.
+    Phrases are tokens joined by single spaces (perhaps with one trailing
+    space), so a token is a run of non-space characters. A marked token
+    contains one of , . ; ! -- for n = 2 only the first token must be
+    unmarked; for n >= 3 every token must be, up to the token's end.
     """
     if n < 2:
         raise ValueError("n must be at least 2")
-
-    def windows(part: Column) -> Column:
-        c, m = part["c"], part["m"]
-        starts = F.sequence(F.lit(1), F.size(c) - n + 1)
-        if n == 2:
-            kept = F.filter(starts, lambda i: ~F.element_at(m, i))
-        else:
-            kept = F.filter(starts, lambda i: ~F.exists(F.slice(m, i, n), lambda x: x))
-        grams = F.transform(kept, lambda i: F.array_join(F.slice(c, i, n), " "))
-        return F.when(F.size(c) >= n, grams).otherwise(F.array().cast("array<string>"))
-
-    return F.flatten(F.transform(parts, windows))
+    clean = "[^ ,.;!]+"
+    if n == 2:
+        window = f"{clean} [^ ]+"
+    else:
+        window = " ".join([clean] * n) + ")(?![^ ]"
+    # Zero-width at each token start: overlapping windows are all found.
+    return f"(?<![^ ])(?=({window}))"
 
 
 def phrase_ngrams(phrases: Column, n: int) -> Column:
-    """N-grams of the phrases (see :func:`ngrams_from_parts`)."""
-    return ngrams_from_parts(phrase_parts(phrases), n)
+    """N-grams inside each phrase, flattened in text order.
+
+    Windows of n consecutive tokens slide by one within a phrase; for
+    n = 2 a window is kept when its first token carries none of , . ; !
+    and for n >= 3 only when no token does (see :func:`ngram_pattern`).
+    A kept window keeps only ASCII letters, digits, '_', '-', apostrophe
+    and space; nothing is trimmed. One regex pass per phrase finds every
+    window.
+    """
+    pattern = F.lit(ngram_pattern(n))
+    windows = F.flatten(F.transform(phrases, lambda p: F.regexp_extract_all(p, pattern, 1)))
+    return F.transform(windows, lambda g: F.regexp_replace(g, _GRAM_DROP, ""))
 
 
 def vocab_score(toks: Column) -> Column:
