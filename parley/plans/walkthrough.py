@@ -176,17 +176,19 @@ def list_first_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_pair_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct lists per ordered pair.
 
-    Each list's pairs (at most k(k-1)/2 for k words) are reduced inside the
-    row to distinct pairs with their repeat counts, so one shuffle on the
-    pair follows, with map-side partial sums.
+    Each list's pairs are sorted inside the row, and a pair is flagged when
+    it differs from its predecessor (its first occurrence in the list), so
+    one aggregation over the exploded pairs yields both counts with a
+    single shuffle on the pair and map-side partial sums; the per-list
+    work is a sort, whatever the list length.
     """
-    lists = _lists(spark, data_dir).select(pairs_only(pair_combinations(F.col("words"))).alias("p"))
-    per_list = lists.select(F.inline(F.transform(
-        F.array_distinct("p"),
-        lambda q: F.struct(q["left"].alias("left"), q["right"].alias("right"),
-                           F.size(F.filter("p", lambda x: x.eqNullSafe(q))).alias("c")))))
-    return (per_list.groupBy("left", "right")
-            .agg(F.sum("c").cast("long").alias("n"), F.count(F.lit(1)).alias("n_lists")))
+    lists = _lists(spark, data_dir).select(F.array_sort(pairs_only(pair_combinations(F.col("words")))).alias("p"))
+    flagged = F.transform("p", lambda q, i: F.struct(
+        q["left"].alias("left"), q["right"].alias("right"),
+        ((i == 0) | ~q.eqNullSafe(F.get(F.col("p"), i - 1))).alias("first")))
+    return (lists.select(F.inline(flagged))
+            .groupBy("left", "right")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("first").alias("n_lists")))
 
 
 WORD_PAIR_FREQUENCIES_SQL = f"""
