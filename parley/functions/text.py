@@ -25,7 +25,8 @@ TOKEN_PATTERN = rf"(?U)[^{_WS}]+"
 # A piece survives the other-speaker filter when its first two tokens
 # exist and neither contains ':' or '.'.
 _KEEP_PIECE = rf"(?U)^[{_WS}]*[^{_WS}:.]+[{_WS}]+[^{_WS}:.]+(?:[{_WS}]|\z)"
-_TWO_TOKENS = rf"(?U)[^{_WS}]+[{_WS}]+[^{_WS}]"
+# Anchored, so a long piece without whitespace is scanned once.
+_TWO_TOKENS = rf"(?U)^[{_WS}]*[^{_WS}]+[{_WS}]+[^{_WS}]"
 # From '(' or '[' to the nearest ')' or ']' on the same line.
 ASIDE_PATTERN = r"[(\[][^\n]*?[)\]]"
 # Characters an n-gram keeps: ASCII letters, digits, '_', '-', "'", space.
@@ -41,13 +42,24 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"(?U)^[{_WS}]+|[{_WS}]+\z", "")
 
 
+def strip_line_asides(line: Column) -> Column:
+    # No opener after the line's last closer can be matched, and every
+    # opener before it is matched at its nearest closer. Deleting asides
+    # in the head (up to the last closer) and keeping the tail as it is
+    # gives the same text while each character is scanned a bounded
+    # number of times, even on a line full of unclosed openers.
+    head = F.regexp_extract(line, r"(?s)^(.*[)\]])", 1)
+    tail = F.regexp_extract(line, r"(?s)^(?:.*[)\]])?(.*)\z", 1)
+    return F.concat(F.regexp_replace(head, ASIDE_PATTERN, ""), tail)
+
+
 def strip_asides(c: Column | str) -> Column:
     """Delete bracketed asides: '(' or '[' up to the nearest ')' or ']'.
 
     The bracket kinds need not agree, nesting is not tracked, a span never
     crosses a line feed, and an unclosed opener stays.
     """
-    return F.regexp_replace(_col(c), ASIDE_PATTERN, "")
+    return F.array_join(F.transform(line_pieces(c), strip_line_asides), "\n")
 
 
 def strip_quotes(c: Column | str) -> Column:
@@ -77,6 +89,11 @@ def clean_text(c: Column | str, patterns: Sequence[str]) -> Column:
     return strip_labels(strip_quotes(strip_asides(c)), patterns)
 
 
+def clean_line(piece: Column, patterns: Sequence[str]) -> Column:
+    """:func:`clean_text` for a piece known to hold no line feed."""
+    return strip_labels(strip_quotes(strip_line_asides(piece)), patterns)
+
+
 def line_pieces(c: Column | str) -> Column:
     """Split on line feed only, keeping empty pieces (carriage returns stay)."""
     return F.split(_col(c), "\n", -1)
@@ -100,7 +117,7 @@ def has_two_tokens(piece: Column) -> Column:
 def clean_paragraphs(c: Column | str, patterns: Sequence[str]) -> Column:
     """Clean each line-feed piece and drop pieces that look like another
     speaker's; rejoin survivors with line feeds ('' when none survive)."""
-    cleaned = F.transform(line_pieces(c), lambda p: clean_text(p, patterns))
+    cleaned = F.transform(line_pieces(c), lambda p: clean_line(p, patterns))
     return F.array_join(F.filter(cleaned, keeps_piece), "\n")
 
 

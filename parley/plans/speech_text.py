@@ -268,7 +268,7 @@ def _cleaned_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("text").isNotNull())
             .select("speech_id", F.posexplode(tx.line_pieces("text")).alias("pos", "piece"))
             .select("speech_id", (F.col("pos") + 1).alias("piece_no"),
-                    tx.clean_text(F.col("piece"), patterns).alias("cleaned_piece")))
+                    tx.clean_line(F.col("piece"), patterns).alias("cleaned_piece")))
 
 
 def other_speaker_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +289,7 @@ def label_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = label_patterns(spark, data_dir)
     base = (current_speeches(spark, data_dir).where(F.col("text").isNotNull())
             .select("speech_id", F.transform(tx.line_pieces("text"),
-                                             lambda p: tx.strip_quotes(tx.strip_asides(p))).alias("cur")))
+                                             lambda p: tx.strip_quotes(tx.strip_line_asides(p))).alias("cur")))
     counts = []
     for k, (_, pattern) in enumerate(ordered):
         regex = tx.label_regex(pattern)
@@ -409,7 +409,7 @@ def paragraph_retention_by_speaker(spark: SparkSession, data_dir: str) -> DataFr
                 .withColumn("speaker", trimmed_speaker())
                 .where(F.col("speaker").isNotNull()))
     pieces = tx.line_pieces("text")
-    kept = F.filter(F.transform(pieces, lambda p: tx.clean_text(p, patterns)), tx.keeps_piece)
+    kept = F.filter(F.transform(pieces, lambda p: tx.clean_line(p, patterns)), tx.keeps_piece)
     return (speeches.select("speaker", F.size(pieces).alias("p"), F.size(kept).alias("k"))
             .groupBy("speaker")
             .agg(F.sum("p").cast("long").alias("n_pieces"), F.sum("k").cast("long").alias("n_kept"))

@@ -92,3 +92,13 @@ def test_label_dot_skips_only_line_feed(spark):
     # '.' in a label pattern crosses a carriage return but not a line feed.
     assert _one(spark, "The Chair\rX", lambda c: tx.strip_labels(c, ["Chair.X"])) == "The "
     assert _one(spark, "The Chair\nX", lambda c: tx.strip_labels(c, ["Chair.X"])) == "The Chair\nX"
+
+
+@pytest.mark.parametrize("text", [
+    "((a)", "a ( b ( c", "(x] (y", "[[[z]]]", "a (b) c (d", "(" * 3000 + "x)" + "(" * 3000,
+    "x (a\r) (b\n(c) d (", "))((", "",
+])
+def test_asides_match_python_re(spark, text):
+    import re
+    want = re.sub(r"[(\[][^\n]*?[)\]]", "", text)
+    assert _one(spark, text, tx.strip_asides) == want
