@@ -73,3 +73,7 @@ def test_held_out_accuracy_beats_majority(spark):
     majority = test.where(F.col("label") == "ann").count() / test.count()
     assert accuracy > majority + 0.2
     assert summary["num_classes"] == 3
+    from pyspark.ml.functions import vector_to_array
+    sums = model.transform(test).select(F.aggregate(vector_to_array("probability"), F.lit(0.0),
+                                                    lambda a, b: a + b).alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
