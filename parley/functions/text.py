@@ -126,9 +126,20 @@ def tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
+def unicode_lower(c: Column | str) -> Column:
+    """Unicode default lower-case mapping, whatever the JVM's locale.
+
+    Plain ``lower`` follows the JVM default locale for non-ASCII text (a
+    Turkish locale maps 'I' to dotless 'ı'); lower-casing under the
+    root-locale ``UNICODE`` collation does not. The result is collated back
+    to binary so that comparisons and grouping stay byte-exact.
+    """
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
+
+
 def lower_tokens(c: Column | str) -> Column:
     """Tokens of the lower-cased text (punctuation stays attached)."""
-    return tokens(F.lower(_col(c)))
+    return tokens(unicode_lower(c))
 
 
 def mask_stopwords(toks: Column, stopwords: Sequence[str]) -> Column:

@@ -102,3 +102,8 @@ def test_asides_match_python_re(spark, text):
     import re
     want = re.sub(r"[(\[][^\n]*?[)\]]", "", text)
     assert _one(spark, text, tx.strip_asides) == want
+
+
+def test_unicode_lower_matches_default_mapping(spark):
+    text = "TITLE İ Ä ΟΔΟΣ ẞ Σ Ǆ"
+    assert _one(spark, text, tx.unicode_lower) == text.lower()
