@@ -43,11 +43,14 @@ def strip_ws(c: Column | str) -> Column:
 
 
 def strip_line_asides(line: Column) -> Column:
-    # No opener after the line's last closer can be matched, and every
-    # opener before it is matched at its nearest closer. Deleting asides
-    # in the head (up to the last closer) and keeping the tail as it is
-    # gives the same text while each character is scanned a bounded
-    # number of times, even on a line full of unclosed openers.
+    """:func:`strip_asides` for a piece known to hold no line feed.
+
+    No opener after the line's last closer can be matched, and every
+    opener before it is matched at its nearest closer. Deleting asides in
+    the head (up to the last closer) and keeping the tail as it is gives
+    the same text while each character is scanned a bounded number of
+    times, even on a line full of unclosed openers.
+    """
     head = F.regexp_extract(line, r"(?s)^(.*[)\]])", 1)
     tail = F.regexp_extract(line, r"(?s)^(?:.*[)\]])?(.*)\z", 1)
     return F.concat(F.regexp_replace(head, ASIDE_PATTERN, ""), tail)
