@@ -270,3 +270,17 @@ def attribution_reference_parity(spark: SparkSession, data_dir: str) -> DataFram
         "n_rows", F.lit(test.count()).cast("long").alias("n_test"),
         F.lit(model.numFeatures).cast("int").alias("num_features"),
         F.lit(accuracy).alias("accuracy"), F.lit(1.0 - accuracy).alias("test_error"))
+
+
+def attribution_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the speaker forest per UTC delivery year (null
+    for speeches without a delivery time): are older speeches harder to
+    attribute? Scores with the saved model; one small aggregation."""
+    from parley.functions.time import utc_year
+    model = speaker_model(spark, data_dir)
+    prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir))
+    test = prepared.where((F.col("split") == "test") & F.col("label").isNotNull())
+    scored = score(model, test).select(
+        utc_year(F.col("delivered_at")).alias("year"),
+        (F.col("predicted_speaker") == F.col("label")).cast("double").alias("ok"))
+    return scored.groupBy("year").agg(F.count(F.lit(1)).alias("n_test"), F.avg("ok").alias("accuracy"))

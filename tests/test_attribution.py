@@ -52,6 +52,10 @@ def test_forest_jobs(spark, d, split):
     conf = at.speaker_confusion_counts(spark, d).collect()
     assert sum(r.n for r in conf) == acc.n_test
 
+    by_year = at.attribution_by_year(spark, d).collect()
+    assert sum(r.n_test for r in by_year) == acc.n_test
+    assert abs(sum(r.n_test * r.accuracy for r in by_year) / acc.n_test - acc.accuracy) < 1e-9
+
     unlabeled = at.attribute_unlabeled_speeches(spark, d).collect()
     assert sorted(r.speech_id for r in unlabeled) == sorted(k for k, (_, lab) in split.items() if not lab)
 
