@@ -85,3 +85,28 @@ def speech_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_changes(table.read(latest), feed_changes(spark, data_dir))
     table.commit(merged, latest + 1)
     return table.read(latest + 1)
+
+
+def feed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the merge: every valid feed row with its fate.
+
+    status is 'applied' for the change that wins its speech (highest
+    version, then latest received_at, then largest feed_id), 'superseded'
+    for other first deliveries, and 'repeat' for later deliveries of a
+    payload already delivered. Built from the same aggregates as the merge
+    (first delivery per payload digest, winner per speech) joined back, so
+    no speech's or payload's rows are gathered into one task.
+    """
+    from parley.operators.feed import first_deliveries, payload_digest, winning_changes
+    valid = (validate(read_table(spark, data_dir, "speech_feed"))
+             .where(F.col("reason").isNull())
+             .withColumn("digest", payload_digest(F.col("payload")))
+             .select("digest", *CHANGE_COLUMNS))
+    kept = first_deliveries(valid, ["digest", *CHANGE_COLUMNS])
+    winners = winning_changes(kept.select(*CHANGE_COLUMNS)).select("speech_id", F.col("feed_id").alias("won"))
+    firsts = kept.select("digest", F.col("feed_id").alias("first"))
+    status = (F.when(F.col("feed_id") != F.col("first"), F.lit("repeat"))
+              .when(F.col("feed_id") == F.col("won"), F.lit("applied"))
+              .otherwise(F.lit("superseded")))
+    return (valid.join(firsts, "digest").join(winners, "speech_id")
+            .select("feed_id", "speech_id", "version", "op", "received_at", status.alias("status")))

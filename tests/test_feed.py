@@ -131,3 +131,18 @@ def test_upsert_matches_rules_and_is_idempotent(spark, feed):
     assert first == table
     again = {r.speech_id: tuple(r)[1:] for r in fd.speech_upsert(spark, d).collect()}
     assert again == first
+
+
+def test_change_history(spark, feed):
+    d, rows = feed
+    got = {r.feed_id: r for r in fd.feed_change_history(spark, d).collect()}
+    valid = [r for r in rows if reason(r["payload"])[0] is None]
+    assert set(got) == {r["feed_id"] for r in valid}
+    kept = _expected_changes(rows)
+    assert {f for f, r in got.items() if r.status != "repeat"} == set(kept)
+    winners = {}
+    for fid, c in kept.items():
+        key = (c[3], c[0], fid)
+        if c[2] not in winners or key > winners[c[2]][0]:
+            winners[c[2]] = (key, fid)
+    assert {f for f, r in got.items() if r.status == "applied"} == {fid for _, fid in winners.values()}
