@@ -65,7 +65,6 @@ def work_root(spark: SparkSession) -> str:
             "(HDFS, S3, ...) that every executor can read and write")
     local = tempfile.mkdtemp(prefix="parley-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
