@@ -3,18 +3,33 @@ one operator over all rows and returns a compact result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import language, simhash
+from parley.llm import contamination, language, neighbours, packing, passages, pii, simhash, toxicity
 from parley.sources.tables import read_table
 
+SEQUENCE_TOKENS = 1024
+END_TOKEN = 2
+TOXIC_FROM = 0.3
+
+
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
 
 def _id_bucket(buckets: int):
     """A document's fold: CRC-32 of its id written as text, modulo ``buckets``."""
     return F.crc32(F.col("doc_id").cast("string")) % buckets
 
 
+def toxicity_fold():
+    """True for the quarter of documents that toxicity is never learned from."""
+    return F.coalesce(_id_bucket(4) == 2, F.lit(False))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from four fifths of
     the labelled ones; ``held_out`` marks the others."""
@@ -29,3 +44,51 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the
+    labelled ones; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~toxicity_fold()))
+    return (docs.select("doc_id", toxicity_fold().alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the share of it found."""
+    return contamination.contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """The place of every document's tokens in sequences of 1024, with a
+    checksum of the tokens in place of the tokens themselves.
+
+    ``ranks_path`` defaults to the byte-pair ranks in ``TOKENIZER_DIR``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.token_pieces(docs, ranks_path or default_ranks(), END_TOKEN, SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how many of each kind the fixed
+    patterns find, a digest of their places, and the places of all found."""
+    def joined(spans: str):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", pii.personal_data(F.col("text"), pii.train_tagger()).alias("found")).select("doc_id", "found.*")
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
@@ -91,9 +91,12 @@ def language_profiles(labelled: DataFrame, profile_size: int = PROFILE_SIZE,
 
     grams = (labelled.where(drawn).mapInPandas(count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    ranked = grams.groupBy("lang").agg(
-        F.expr(f"max_by(gram, struct(n, -gram), {profile_size})").alias("grams"))
-    return {r["lang"]: np.array(r["grams"], np.int64) for r in ranked.collect()}
+    best_first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    top = grams.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= profile_size)
+    profiles: dict[str, list[int]] = {}
+    for row in sorted(top.collect(), key=lambda r: r["rank"]):
+        profiles.setdefault(row["lang"], []).append(row["gram"])
+    return {lang: np.array(grams, np.int64) for lang, grams in profiles.items()}
 
 
 def identify_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
