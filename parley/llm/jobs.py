@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import contamination, language, neighbours, packing, passages, pii, simhash, toxicity
+from parley.llm import contamination, credentials, language, licences, neighbours, packing, passages, pii, simhash, toxicity
 from parley.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -92,3 +92,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth vector, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known licence that a document is, or holds as a whole part."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every secret in the documents, with the forest's score."""
+    return credentials.find_secrets(read_table(spark, data_dir, "documents"))
