@@ -31,9 +31,10 @@ class ForestSettings:
     impurity: str = "gini"
     feature_subset: str = "auto"
     seed: int = 42
-    # Node statistics gathered per pass, per task; kept modest so that many
-    # concurrent tasks fit in one executor heap.
-    max_memory_mb: int = 128
+    # Node statistics gathered per pass, per task. It decides which nodes are
+    # split together and so the trees themselves: the same value everywhere
+    # gives the same forest, and this one fits a small executor heap.
+    max_memory_mb: int = 64
     num_buckets: int = NUM_BUCKETS
     sizes: tuple = NGRAM_SIZES
 
@@ -69,35 +70,7 @@ def model_input(corpus: DataFrame, sizes=NGRAM_SIZES) -> DataFrame:
     return corpus.withColumns(cols)
 
 
-def _memory_mb(text: str | None, default_mb: int = 1024) -> int:
-    if not text:
-        return default_mb
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    if text.endswith("b") and text[-2] in units:
-        return int(float(text[:-2]) * units[text[-2]])
-    return int(float(text) / (1024 * 1024))
-
-
-def statistics_budget_mb(spark: SparkSession, cap_mb: int) -> int:
-    """Per-pass node-statistics budget for the forest: at most ``cap_mb``
-    and at most a share of the heap each concurrent task can use, so that
-    an executor running many tasks at once does not run out of memory.
-    The budget only sets how many tree nodes are split per pass; the
-    trees are the same."""
-    conf = spark.sparkContext.getConf()
-    if spark.sparkContext.master.startswith("local"):
-        heap = _memory_mb(conf.get("spark.driver.memory", None))
-        cores = spark.sparkContext.defaultParallelism
-    else:
-        heap = _memory_mb(conf.get("spark.executor.memory", None))
-        cores = int(conf.get("spark.executor.cores", "1"))
-    return max(16, min(cap_mb, int(heap * 0.6 / (2 * max(cores, 1)))))
-
-
-def forest_pipeline(settings: ForestSettings, max_memory_mb: int | None = None) -> Pipeline:
+def forest_pipeline(settings: ForestSettings) -> Pipeline:
     stages = []
     for n in settings.sizes:
         stages.append(hashing_tf(n, settings.num_buckets))
@@ -110,7 +83,7 @@ def forest_pipeline(settings: ForestSettings, max_memory_mb: int | None = None)
         labelCol="label_idx", featuresCol="features", numTrees=settings.num_trees,
         maxDepth=settings.max_depth, maxBins=settings.max_bins, impurity=settings.impurity,
         featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
-        maxMemoryInMB=max_memory_mb or settings.max_memory_mb))
+        maxMemoryInMB=settings.max_memory_mb))
     return Pipeline(stages=stages)
 
 
@@ -126,8 +99,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings) -> tuple[PipelineMode
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = train.count()
-        budget = statistics_budget_mb(train.sparkSession, settings.max_memory_mb)
-        fitted = forest_pipeline(settings, budget).fit(train)
+        fitted = forest_pipeline(settings).fit(train)
     finally:
         train.unpersist()
     indexer, forest = fitted.stages[-2], fitted.stages[-1]

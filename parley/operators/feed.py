@@ -43,7 +43,7 @@ REASONS = ("null_payload", "bad_utf8", "bad_json", "missing_speech_id", "bad_spe
            "bad_op", "bad_version", "bad_delivered_at", "bad_field_type")
 
 _INTEGER = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def payload_text(payload: Column) -> Column:
@@ -57,6 +57,15 @@ def payload_digest(payload: Column) -> Column:
     return F.sha2(payload, 256)
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else. The parser stops at
+    the end of the first value, so the text must also parse inside an array,
+    as its only element, and inside an object."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    return wrapped.isNotNull() & F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def _field_type(v: Column, field: str) -> Column:
     """JSON type of a top-level field: null when absent, 'VOID' for null."""
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
@@ -69,7 +78,7 @@ def validate(feed: DataFrame) -> DataFrame:
     """
     raw = F.col("payload").cast("string")
     text = F.when(F.is_valid_utf8(raw), raw)
-    df = feed.withColumn("_v", F.try_parse_json(text))
+    df = feed.withColumn("_v", F.when(_is_one_value(text), F.try_parse_json(text)))
     v = F.col("_v")
     df = df.withColumns({
         "_kind": F.schema_of_variant(v),

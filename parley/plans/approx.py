@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.plans.speech_text import labelled_corpus
+from parley.plans.speech_text import labelled_corpus, speech_corpus
 from parley.sources.tables import read_table
 
 # Relative standard deviation of the HyperLogLog++ sketches (2^14
@@ -35,14 +35,15 @@ def approx_richness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bigram_heavy_hitters(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """2-grams holding at least ``share`` of all 2-gram occurrences.
+    """2-grams holding at least ``share`` of all 2-gram occurrences in the
+    current speeches, those without a speaker included.
 
     Counts are exact (partial aggregation per gram, then one shuffle on
     the gram), which meets any error bound. The total is a scalar subquery
     over the per-gram counts, so it reuses the same exchange and the text
     is processed once.
     """
-    grams = labelled_corpus(spark, data_dir).select(F.explode("ngrams_2").alias("gram"))
+    grams = speech_corpus(spark, data_dir).select(F.explode("ngrams_2").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("approx_count"))
     total = counts.select(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= total * F.lit(share))

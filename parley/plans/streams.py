@@ -14,7 +14,7 @@ from parley.operators.speeches import trimmed_speaker
 from parley.plans.attribution import model_dir, prepared_speeches, speaker_model
 from parley.plans.speech_text import current_speeches
 from parley.session import state_dir
-from parley.sources.tables import SPEECH_COLUMNS
+from parley.sources.tables import SPEECH_COLUMNS, stream_location
 from parley.streaming.feed import (
     feed_source, ingest_feed_stream, monthly_counts_stream, scoring_stream, speeches_source)
 
@@ -23,7 +23,7 @@ def speech_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None
     """Stream the feed into the speeches table (validate, quarantine,
     deduplicate, merge) and return the table once the feed is consumed."""
     root = state_dir(spark, "feed-stream", data_dir)
-    source = feed_source(spark, data_dir, "speech_feed.parquet", max_files)
+    source = feed_source(spark, *stream_location(spark, data_dir, "speech_feed"), max_files)
     table = ingest_feed_stream(spark, source, current_speeches(spark, data_dir), root)
     return table.read().select(*SPEECH_COLUMNS)
 
@@ -31,7 +31,7 @@ def speech_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None
 def speech_stream_monthly_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Streamed speeches per speaker and UTC delivery month, late rows included."""
     root = state_dir(spark, "monthly-counts", data_dir)
-    source = speeches_source(spark, data_dir, "speeches.parquet", max_files)
+    source = speeches_source(spark, *stream_location(spark, data_dir, "speeches"), max_files)
     return monthly_counts_stream(spark, source, root).read()
 
 
@@ -69,6 +69,6 @@ def speech_stream_scoring(spark: SparkSession, data_dir: str, max_files: int | N
     """Streamed valid upserts scored by the saved speaker model."""
     scorer = change_scorer(spark, data_dir)
     root = f"{state_dir(spark, 'feed-scoring', data_dir)}/{model_dir(spark, data_dir).rsplit('/', 1)[-1]}"
-    source = feed_source(spark, data_dir, "speech_feed.parquet", max_files)
+    source = feed_source(spark, *stream_location(spark, data_dir, "speech_feed"), max_files)
     table = scoring_stream(spark, source, scorer, root)
     return table.read().select("feed_id", "speech_id", "predicted_speaker", "probability")

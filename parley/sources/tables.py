@@ -38,3 +38,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter by which a stream reads a table: the
+    table's own folder, or the one around a table kept as a single file.
+    Fails when the table does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(data_dir, name), None) if status.isDirectory() else (data_dir, f"{name}.parquet")

@@ -3,7 +3,7 @@
 Both are small configuration tables. They are loaded as DataFrames; the
 cleaning expressions need them as literals (an ``InSet`` for stop words,
 one compiled regex per label pattern), so :func:`stopword_list` and
-:func:`label_patterns` bring them to the driver behind a hard size check.
+:func:`label_patterns` bring them to the driver.
 """
 
 from __future__ import annotations
@@ -15,11 +15,6 @@ from parley.functions.text import strip_ws
 from parley.sources.files import read_text_lines
 from parley.sources.tables import read_table
 
-# Upper bounds on what may be inlined into a plan. Lists beyond these
-# belong in a join, not in an expression.
-MAX_STOPWORDS = 100_000
-MAX_LABEL_PATTERNS = 1_000
-
 
 def stopword_sets(stopwords: DataFrame) -> DataFrame:
     """One row per distinct (list_name, trimmed word); empty entries dropped.
@@ -37,24 +32,17 @@ def label_pattern_table(labels: DataFrame) -> DataFrame:
             .where(F.col("pattern") != ""))
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what}: more than {limit} entries; too many to inline")
-    return rows
-
-
 def stopword_list(spark: SparkSession, data_dir: str, list_name: str = "core") -> list[str]:
-    """Sorted distinct stop words of one list, size-checked."""
+    """Sorted distinct stop words of one list."""
     words = stopword_sets(read_table(spark, data_dir, "stopwords")).where(
         F.col("list_name") == list_name).select("word")
-    return sorted(r.word for r in _bounded_collect(words, MAX_STOPWORDS, "stop words"))
+    return sorted(r.word for r in words.collect())
 
 
 def label_patterns(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
-    """(position, trimmed pattern) in order of application, size-checked."""
+    """(position, trimmed pattern) in order of application."""
     table = label_pattern_table(read_table(spark, data_dir, "speaker_labels"))
-    rows = _bounded_collect(table, MAX_LABEL_PATTERNS, "label patterns")
+    rows = table.collect()
     return sorted((r.position, r.pattern) for r in rows)
 
 

@@ -44,7 +44,7 @@ def test_richness_quantiles(spark, data_dir):
 
 
 def test_heavy_hitters(spark, data_dir):
-    grams = [g for r in st.labelled_corpus(spark, data_dir).select("ngrams_2").collect() for g in (r.ngrams_2 or [])]
+    grams = [r.gram for r in st.speech_ngrams(spark, data_dir).where("n = 2").select("gram").collect()]
     counts = defaultdict(int)
     for g in grams:
         counts[g] += 1

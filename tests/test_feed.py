@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from parley.operators.feed import validate
 from parley.plans import feed as fd
 from tests.compare import assert_same_rows, duck
 
@@ -146,3 +147,15 @@ def test_change_history(spark, feed):
         if c[2] not in winners or key > winners[c[2]][0]:
             winners[c[2]] = (key, fid)
     assert {f for f, r in got.items() if r.status == "applied"} == {fid for _, fid in winners.values()}
+
+
+def test_only_one_whole_object_is_valid(spark):
+    # Payloads made up for the test.
+    good = '{"speech_id": 1, "version": 1, "op": "delete", "delivered_at": "2020-01-01T00:00:00Z"}'
+    cases = [(good, None), (f" {good}\n", None), (f"{good} junk", "bad_json"), (good * 2, "bad_json"), (f"{good},{good}", "bad_json"),
+             (f"{good}],[{good}", "bad_json"), (f"[{good}]", "bad_json"), (good + "}", "bad_json"), ("", "bad_json"),
+             (good.replace("00Z", "00Z\\n"), "bad_delivered_at")]
+    rows = [(k, None, "manual", bytearray(text.encode())) for k, (text, _) in enumerate(cases)]
+    feed = spark.createDataFrame(rows, "feed_id long, received_at timestamp, channel string, payload binary")
+    got = {r["feed_id"]: r["reason"] for r in validate(feed).collect()}
+    assert [got[k] for k in range(len(cases))] == [reason for _, reason in cases]
