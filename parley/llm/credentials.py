@@ -102,7 +102,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold:
     candidates that the audit calls secret are returned, with score 1. Null and
     empty texts hold none; repeated rows are each reported.
     """
-    dictionary = common_words(docs.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0))
+    dictionary = common_words(docs)
     candidates = with_features(find_candidates(docs), dictionary)
     labelled = candidates.withColumn("label", audit_label()) if findings is None else with_features(findings, dictionary)
     forest = train_forest(labelled)
