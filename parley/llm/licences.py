@@ -43,21 +43,22 @@ def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = LICENCE_TEXTS)
     wordless texts match nothing; rows that share an id are reported together.
     """
     spark = docs.sparkSession
-    digest = F.sha2(canonical(F.col("text")), 256)
-    digests = spark.createDataFrame(known, "licence string, text string").select("licence", digest.alias("digest")).distinct()
-    longest = max(len(text) for _, text in known)
+
+    def digest(text: Column) -> Column:
+        return F.sha2(canonical(text), 256)
 
     def units(scope: int, texts: Column) -> Column:
-        return F.transform(texts, lambda t: F.struct(F.lit(scope).alias("scope"), t.alias("text")))
+        return F.transform(texts, lambda t: F.struct(F.lit(scope).alias("scope"), digest(t).alias("digest")))
 
+    digests = (spark.createDataFrame(known, "licence string, text string")
+               .where(canonical(F.col("text")) != "").select("licence", digest(F.col("text")).alias("digest")).distinct())
+    # Digests are made before the rows are dealt out, where the join's filters can't repeat the work.
     parts = docs.select("doc_id", F.explode(F.concat(
         units(0, F.array("text")),
         units(1, F.split("text", r"\n[ \t\r]*\n")),
         units(2, F.split("text", "\n")))).alias("unit")).select("doc_id", "unit.*")
     # The list of known digests is fixed, so it is sent to the texts.
-    words = parts.select("doc_id", "scope", canonical(F.col("text")).alias("words")).where(F.length("words").between(1, longest))
-    found = (words.select("doc_id", "scope", F.sha2("words", 256).alias("digest")).join(F.broadcast(digests), "digest")
-             .groupBy("doc_id", "licence", "scope").agg(F.count("*").alias("n")))
+    found = parts.join(F.broadcast(digests), "digest").groupBy("doc_id", "licence", "scope").agg(F.count("*").alias("n"))
     first = found.groupBy("doc_id", "licence").agg(F.min(F.struct("scope", "n")).alias("best"))
     scope = F.element_at(F.array(*map(F.lit, ("document", "paragraph", "line"))), F.col("best.scope") + 1)
     return first.select("doc_id", "licence", scope.alias("scope"), F.col("best.n").alias("places"))
