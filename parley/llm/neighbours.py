@@ -15,11 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 40
-COLLISION_SHARE = 0.6
-MIN_CANDIDATES = 0.02
-WIDEN = 1.4
-VECTORS_PER_BLOCK = 20_000
+PROJECTIONS = 160
+COLLISION_SHARE = 0.5
+MIN_CANDIDATES = 0.1
+WIDEN = 1.2
+VECTORS_PER_BLOCK = 10_000
 QUERIES_PER_BLOCK = 5_000
 
 
@@ -36,24 +36,33 @@ class CollisionIndex:
         rest = np.sqrt(np.maximum(0.0, 1.0 - (scaled ** 2).sum(axis=1)))
         self.lines = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
         values = np.column_stack([scaled, rest]) @ self.lines
-        self.order = np.argsort(values, axis=0, kind="stable").T
-        self.values = np.sort(values, axis=0).T
+        # All arrays lie end to end, each moved behind the one before it, so that one search finds a place in every array.
+        self.shift = np.arange(projections) * (2 * np.abs(values).max(initial=0.0) + 1)
+        self.order = np.argsort(values, axis=0, kind="stable").T.ravel()
+        self.values = (np.sort(values, axis=0) + self.shift).T.ravel()
+        self.size = len(vectors)
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Positions of vectors that collide with ``query`` in most windows: at
         least ``wanted`` of them, or all vectors if there are fewer."""
-        size = self.values.shape[1]
-        if size <= wanted:
-            return np.arange(size)
-        centre = np.append(query / np.linalg.norm(query), 0.0) @ self.lines
+        if self.size <= wanted:
+            return np.arange(self.size)
+        centre = np.append(query / np.linalg.norm(query), 0.0) @ self.lines + self.shift
+        starts = np.arange(len(centre)) * self.size
         least = math.ceil(COLLISION_SHARE * len(centre))
+        first = last = np.clip(np.searchsorted(self.values, centre), starts, starts + self.size)
+        hits = np.zeros(self.size, np.int64)
         reach = 0.1
         while True:
-            hit = [order[np.searchsorted(line, c - reach):np.searchsorted(line, c + reach, side="right")]
-                   for order, line, c in zip(self.order, self.values, centre)]
-            found = np.flatnonzero(np.bincount(np.concatenate(hit), minlength=size) >= least)
+            wider_first = np.clip(np.searchsorted(self.values, centre - reach), starts, first)
+            wider_last = np.clip(np.searchsorted(self.values, centre + reach, side="right"), last, starts + self.size)
+            # A wider window holds the one before it, so only what it adds is counted.
+            added = [self.order[a:b] for a, b in zip([*wider_first, *last], [*first, *wider_last])]
+            hits += np.bincount(np.concatenate(added), minlength=self.size)
+            found = np.flatnonzero(hits >= least)
             if len(found) >= wanted:
                 return found
+            first, last = wider_first, wider_last
             reach *= WIDEN
 
 

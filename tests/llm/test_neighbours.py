@@ -34,6 +34,18 @@ def test_recall_against_brute_force(spark, monkeypatch, scale):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_recall_where_the_nearest_are_barely_nearer():
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(64, 64))[rng.integers(0, 64, 10_000)] * 0.6 + rng.normal(size=(10_000, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    index, hits = neighbours.CollisionIndex(rows, 1.0), 0
+    for query in range(100):
+        near = index.candidates(rows[query], 100 + int(neighbours.MIN_CANDIDATES * len(rows)))
+        assert len(near) < len(rows) * 0.6
+        hits += len(np.intersect1d(np.argsort(-(rows @ rows[query]))[:20], near))
+    assert hits / 2000 >= 0.9
+
+
 def test_odd_rows_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0]) for i in range(1, 8)] + [(20, [2.0, 0.0]), (20, [2.0, 0.0]), (40, None), (41, [0.0, 0.0]), (42, [nan, 1.0]),
