@@ -9,16 +9,18 @@ are near with high chance and are verified on the original vectors.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 160
+PROJECTIONS = 120
 COLLISION_SHARE = 0.5
-MIN_CANDIDATES = 0.1
-WIDEN = 1.2
+MIN_CANDIDATES = 0.2
+WIDEN = 1.1
+STEPS = 63
 VECTORS_PER_BLOCK = 10_000
 QUERIES_PER_BLOCK = 5_000
 
@@ -36,34 +38,33 @@ class CollisionIndex:
         rest = np.sqrt(np.maximum(0.0, 1.0 - (scaled ** 2).sum(axis=1)))
         self.lines = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
         values = np.column_stack([scaled, rest]) @ self.lines
-        # All arrays lie end to end, each moved behind the one before it, so that one search finds a place in every array.
-        self.shift = np.arange(projections) * (2 * np.abs(values).max(initial=0.0) + 1)
-        self.order = np.argsort(values, axis=0, kind="stable").T.ravel()
+        self.widest = np.abs(values).max(initial=0.0) + np.linalg.norm(self.lines, axis=0).max()
+        # The arrays lie end to end, too far apart for a window to reach the next, so that one search serves all.
+        self.shift = np.arange(projections) * 3 * self.widest
         self.values = (np.sort(values, axis=0) + self.shift).T.ravel()
-        self.size = len(vectors)
+        # Each vector's place in every array, in as few bytes as hold it.
+        self.places = np.empty((projections, len(vectors)), np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.places, np.argsort(values, axis=0, kind="stable").T, np.arange(len(vectors), dtype=self.places.dtype)[None], axis=1)
+        self.gaps = np.empty_like(self.places)
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of vectors that collide with ``query`` in most windows: at
-        least ``wanted`` of them, or all vectors if there are fewer."""
-        if self.size <= wanted:
-            return np.arange(self.size)
+        """Positions of vectors that collide with ``query`` in enough windows:
+        at least ``wanted`` of them, or all vectors if there are fewer."""
+        projections, size = self.places.shape
+        if size <= wanted:
+            return np.arange(size)
         centre = np.append(query / np.linalg.norm(query), 0.0) @ self.lines + self.shift
-        starts = np.arange(len(centre)) * self.size
-        least = math.ceil(COLLISION_SHARE * len(centre))
-        first = last = np.clip(np.searchsorted(self.values, centre), starts, starts + self.size)
-        hits = np.zeros(self.size, np.int64)
-        reach = 0.1
-        while True:
-            wider_first = np.clip(np.searchsorted(self.values, centre - reach), starts, first)
-            wider_last = np.clip(np.searchsorted(self.values, centre + reach, side="right"), last, starts + self.size)
-            # A wider window holds the one before it, so only what it adds is counted.
-            added = [self.order[a:b] for a, b in zip([*wider_first, *last], [*first, *wider_last])]
-            hits += np.bincount(np.concatenate(added), minlength=self.size)
-            found = np.flatnonzero(hits >= least)
-            if len(found) >= wanted:
-                return found
-            first, last = wider_first, wider_last
-            reach *= WIDEN
+        starts = np.arange(projections) * size
+
+        def colliding(step: int) -> np.ndarray:
+            reach = self.widest / WIDEN ** (STEPS - step)
+            first, end = ((np.searchsorted(self.values, centre + side) - starts).astype(self.places.dtype)[:, None] for side in (-reach, reach))
+            # Unsigned places before the window wrap around and lie beyond its end.
+            inside = np.subtract(self.places, first, out=self.gaps) < end - first
+            return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(projections)) >= COLLISION_SHARE * projections
+
+        # Each window holds the narrower ones, so the first step with enough vectors is found by bisection.
+        return np.flatnonzero(colliding(bisect_left(range(STEPS), wanted, key=lambda step: np.count_nonzero(colliding(step)))))
 
 
 def usable(vector: Column) -> Column:

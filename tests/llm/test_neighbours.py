@@ -41,7 +41,7 @@ def test_recall_where_the_nearest_are_barely_nearer():
     index, hits = neighbours.CollisionIndex(rows, 1.0), 0
     for query in range(100):
         near = index.candidates(rows[query], 100 + int(neighbours.MIN_CANDIDATES * len(rows)))
-        assert len(near) < len(rows) * 0.6
+        assert len(near) < len(rows) * 0.6, "hardly any vector is pruned"
         hits += len(np.intersect1d(np.argsort(-(rows @ rows[query]))[:20], near))
     assert hits / 2000 >= 0.9
 
