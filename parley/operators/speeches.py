@@ -13,14 +13,16 @@ from parley.sources.tables import SPEECH_COLUMNS
 NGRAM_SIZES = (2, 3, 4)
 
 
-def current_versions(speeches: DataFrame) -> DataFrame:
-    """Latest ingested row per speech_id.
+def current_versions(speeches: DataFrame, columns: Sequence[str] = SPEECH_COLUMNS) -> DataFrame:
+    """Latest ingested row per speech_id, with ``speech_id`` and ``columns``.
+
+    Only these columns are read and shuffled; Spark can't prune them later.
 
     One shuffle on speech_id. ``max_by`` aggregates map-side first, so
     exact repeats and superseded rows collapse before the exchange. Rows
     equal in (speech_id, ingested_at) are copies, so the pick is unique.
     """
-    others = [c for c in SPEECH_COLUMNS if c != "speech_id"]
+    others = [c for c in columns if c != "speech_id"]
     return (speeches
             .groupBy("speech_id")
             .agg(F.max_by(F.struct(*others), F.col("ingested_at")).alias("r"))

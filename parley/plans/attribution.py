@@ -93,7 +93,7 @@ FROM (SELECT DISTINCT speech_id FROM speeches)
 
 def speaker_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training speaker labels indexed by frequency, most frequent first."""
-    labels = (current_speeches(spark, data_dir)
+    labels = (current_speeches(spark, data_dir, ["speaker"])
               .where(split_of(F.col("speech_id")) == "train")
               .select(trimmed_speaker().alias("speaker"))
               .where(F.col("speaker").isNotNull()))
@@ -187,7 +187,7 @@ def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates; no per-speech row meets the label table.
     """
     index = speaker_label_index(spark, data_dir).select("speaker", "label_index")
-    test = (current_speeches(spark, data_dir)
+    test = (current_speeches(spark, data_dir, ["speaker"])
             .where(split_of(F.col("speech_id")) == "test")
             .select(trimmed_speaker().alias("speaker"))
             .where(F.col("speaker").isNotNull())

@@ -8,6 +8,8 @@ data set's own word-list tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ from parley.sources.wordlists import (
 
 # ---------------------------------------------------------------- inputs
 
-def current_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest ingested row of each speech id."""
-    return current_versions(read_table(spark, data_dir, "speeches"))
+def current_speeches(spark: SparkSession, data_dir: str, columns: Sequence[str] = SPEECH_COLUMNS) -> DataFrame:
+    """The latest ingested row of each speech id, with ``columns``."""
+    return current_versions(read_table(spark, data_dir, "speeches"), columns)
 
 
 def patterns_of(spark: SparkSession, data_dir: str) -> list[str]:
@@ -126,7 +128,7 @@ def latest_speeches_preview(spark: SparkSession, data_dir: str, k: int = 10) ->
     survivors only.
     """
     order = [F.col("delivered_at").desc(), F.col("speech_id").asc()]
-    top = (current_speeches(spark, data_dir)
+    top = (current_speeches(spark, data_dir, ["speaker", "title", "delivered_at"])
            .where(F.col("delivered_at").isNotNull())
            .select("speech_id", "speaker", "title", "delivered_at")
            .orderBy(*order).limit(k))
