@@ -18,7 +18,7 @@ from parley.operators.classify import (
 from parley.operators.speeches import trimmed_speaker, with_text_features
 from parley.plans.speech_text import current_speeches, patterns_of
 from parley.session import fingerprint, state_dir
-from parley.sources.tables import table_path
+from parley.sources.tables import input_signature
 from parley.sources.wordlists import stopword_list
 
 SETTINGS = ForestSettings()
@@ -40,17 +40,8 @@ def _training_rows(prepared: DataFrame) -> DataFrame:
             .select("label", "vocab", *[f"ngrams_{n}" for n in SETTINGS.sizes]))
 
 
-def input_signature(spark: SparkSession, data_dir: str, tables=MODEL_INPUTS) -> str:
-    """Digest of the input files' paths, sizes and modification times,
-    aggregated by Spark into one row (file contents are not read)."""
-    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
-    row = files.agg(F.count(F.lit(1)).alias("c"), F.sum("length").alias("b"),
-                    F.max("modificationTime").alias("m"), F.sum(F.crc32("path")).alias("p")).first()
-    return fingerprint(row.c, row.b, row.m, row.p)
-
-
 def model_dir(spark: SparkSession, data_dir: str, purpose: str = "speaker-forest") -> str:
-    return f"{state_dir(spark, purpose, data_dir)}/{fingerprint(input_signature(spark, data_dir), SETTINGS)}"
+    return f"{state_dir(spark, purpose, data_dir)}/{fingerprint(input_signature(spark, data_dir, MODEL_INPUTS), SETTINGS)}"
 
 
 def fit_and_save(spark: SparkSession, prepared: DataFrame, path: str):

@@ -13,7 +13,7 @@ from parley.operators.feed import (
 from parley.plans.speech_text import current_speeches
 from parley.session import new_run_dir, state_dir
 from parley.sources.snapshots import SnapshotTable
-from parley.sources.tables import SPEECHES_SCHEMA, read_table
+from parley.sources.tables import SPEECHES_SCHEMA, input_signature, read_table
 
 
 def sanitize_feed_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,11 @@ def speech_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table lives under the session's checkpoint folder and starts as the
     current speeches; each run commits the merge as the next version. A
-    rerun with the same changes commits an equal table.
+    rerun with the same changes commits an equal table. When the speeches
+    table has changed, a new merged table starts from it.
     """
-    table = SnapshotTable(spark, state_dir(spark, "speeches-merged", data_dir), SPEECHES_SCHEMA)
+    base = input_signature(spark, data_dir, ["speeches"])
+    table = SnapshotTable(spark, f"{state_dir(spark, 'speeches-merged', data_dir)}/{base}", SPEECHES_SCHEMA)
     latest = table.latest_version()
     if latest is None:
         table.commit(current_speeches(spark, data_dir), 0)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parley.session import fingerprint
+
 # Tables of the speech data set, one Parquet file each.
 SPEECH_TABLES = (
     "speeches", "speech_feed", "speaker_labels", "stopwords", "students",
@@ -40,6 +45,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def input_signature(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """Digest of the input files' paths, sizes and modification times,
+    aggregated by Spark into one row (file contents are not read)."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    row = files.agg(F.count(F.lit(1)).alias("c"), F.sum("length").alias("b"),
+                    F.max("modificationTime").alias("m"), F.sum(F.crc32("path")).alias("p")).first()
+    return fingerprint(row.c, row.b, row.m, row.p)
+
+
 def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter by which a stream reads a table: the
     table's own folder, or the one around a table kept as a single file.

@@ -134,6 +134,16 @@ def test_upsert_matches_rules_and_is_idempotent(spark, feed):
     assert again == first
 
 
+def test_upsert_starts_anew_from_changed_speeches(spark, sf0001, tmp_path):
+    d = str(tmp_path)
+    pq.write_table(pq.read_table(os.path.join(sf0001, "speech_feed.parquet")), os.path.join(d, "speech_feed.parquet"))
+    speeches = pq.read_table(os.path.join(sf0001, "speeches.parquet"))
+    for rows in (speeches, speeches.slice(0, 3)):
+        pq.write_table(rows, os.path.join(d, "speeches.parquet"))
+        want = sorted(map(repr, fd.merged_speeches(spark, d).collect()))
+        assert sorted(map(repr, fd.speech_upsert(spark, d).collect())) == want
+
+
 def test_change_history(spark, feed):
     d, rows = feed
     got = {r.feed_id: r for r in fd.feed_change_history(spark, d).collect()}
