@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m parley", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("--out", help="output path; without it the first rows are shown")
+    parser.add_argument("--out", help="output path, which must not exist yet; without it the first rows are shown")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
@@ -54,8 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else build_session()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
-        (writer.json(args.out) if args.format == "json" else writer.parquet(args.out))
+        (result.write.json(args.out) if args.format == "json" else result.write.parquet(args.out))
     else:
         result.show(args.rows, truncate=80)
     return 0

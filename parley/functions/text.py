@@ -200,5 +200,5 @@ def phrase_ngrams(phrases: Column, n: int) -> Column:
 
 def vocab_score(toks: Column) -> Column:
     """Distinct tokens over all tokens; null when there are no tokens."""
-    return F.try_divide(F.size(F.array_distinct(toks)).cast("double"),
-                        F.nullif(F.size(toks), F.lit(0)).cast("double"))
+    return F.when(toks.isNotNull(), F.try_divide(F.size(F.array_distinct(toks)).cast("double"),
+                                                 F.nullif(F.size(toks), F.lit(0)).cast("double")))

@@ -5,18 +5,21 @@ StringIndexer -> RandomForestClassifier), all standard ``pyspark.ml``.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IDF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.operators.features import NUM_BUCKETS, hashing_tf
 from parley.operators.speeches import NGRAM_SIZES
+from parley.session import path_exists
 
 SPLIT_SEED = 123
 TRAIN_PERCENT = 80
@@ -47,8 +50,18 @@ def split_of(speech_id: Column, seed: int = SPLIT_SEED, train_percent: int = TRA
     """'train' or 'test' from the MD5 of '<seed>:<id>': the first 8 hex
     digits read as an unsigned integer, modulo 100. Depends only on the id,
     so it is the same under any partitioning and for every copy."""
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), speech_id.cast("string"))), 1, 8), 16, 10)
-    return F.when(h.cast("long") % 100 < train_percent, F.lit("train")).otherwise(F.lit("test"))
+    return F.when(_id_hash(speech_id, seed) % 100 < train_percent, F.lit("train")).otherwise(F.lit("test"))
+
+
+def fold_of(speech_id: Column, folds: int, seed: int = SPLIT_SEED) -> Column:
+    """A validation fold from 0, independent of :func:`split_of`: the same
+    integer without its last two decimal digits, modulo ``folds``."""
+    return F.floor(_id_hash(speech_id, seed) / 100) % folds
+
+
+def _id_hash(speech_id: Column, seed: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), speech_id.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
 def label_index(labels: DataFrame) -> DataFrame:
@@ -70,45 +83,63 @@ def model_input(corpus: DataFrame, sizes=NGRAM_SIZES) -> DataFrame:
     return corpus.withColumns(cols)
 
 
+def hashing_stages(settings: ForestSettings) -> list[HashingTF]:
+    return [hashing_tf(n, settings.num_buckets) for n in settings.sizes]
+
+
+def hashed_rows(rows: DataFrame, settings: ForestSettings, *keep: str) -> DataFrame:
+    """Rows reduced to what fitting reads: ``label``, the vocabulary score, one
+    short count vector for each n in place of the n-grams, and ``keep``."""
+    hashed = PipelineModel(stages=hashing_stages(settings)).transform(rows)
+    return hashed.select("label", "vocab", *keep, *[f"tf_{n}" for n in settings.sizes])
+
+
 def forest_pipeline(settings: ForestSettings) -> Pipeline:
-    stages = []
-    for n in settings.sizes:
-        stages.append(hashing_tf(n, settings.num_buckets))
-    for n in settings.sizes:
-        stages.append(IDF(inputCol=f"tf_{n}", outputCol=f"tfidf_{n}", minDocFreq=0))
+    """The stages that learn from :func:`hashed_rows`."""
+    stages = [IDF(inputCol=f"tf_{n}", outputCol=f"tfidf_{n}", minDocFreq=0) for n in settings.sizes]
     stages.append(VectorAssembler(inputCols=[f"tfidf_{n}" for n in settings.sizes] + ["vocab"],
                                   outputCol="features"))
     stages.append(StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc"))
-    stages.append(RandomForestClassifier(
+    stages.append(speaker_forest(settings))
+    return Pipeline(stages=stages)
+
+
+def speaker_forest(settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
         labelCol="label_idx", featuresCol="features", numTrees=settings.num_trees,
         maxDepth=settings.max_depth, maxBins=settings.max_bins, impurity=settings.impurity,
         featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
-        maxMemoryInMB=settings.max_memory_mb))
-    return Pipeline(stages=stages)
+        maxMemoryInMB=settings.max_memory_mb)
+
+
+def fit_hashed(train: DataFrame, settings: ForestSettings) -> PipelineModel:
+    """Fit on :func:`hashed_rows`. The model scores such rows; it drops the
+    label indexer (scoring rows need no label) and maps predictions back to
+    label strings."""
+    fitted = forest_pipeline(settings).fit(train)
+    indexer, forest = fitted.stages[-2], fitted.stages[-1]
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_speaker", labels=indexer.labels)
+    return PipelineModel(stages=fitted.stages[:-2] + [forest, to_label])
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings) -> tuple[PipelineModel, dict]:
-    """Fit on training rows (label column ``label``) and return a scoring
-    model plus a summary.
+    """Fit on training rows (label column ``label``) and return a model that
+    scores rows of :func:`model_input`, plus a summary.
 
-    The training input is persisted once: the IDF fits and the forest's
-    passes would otherwise recompute text cleaning every time. The
-    scoring model drops the label indexer (scoring rows need no label)
-    and maps predictions back to label strings.
+    The hashed training rows are persisted once: the IDF fits and the
+    forest's passes would otherwise recompute text cleaning every time.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = hashed_rows(train, settings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = train.count()
-        fitted = forest_pipeline(settings).fit(train)
+        model = fit_hashed(train, settings)
     finally:
         train.unpersist()
-    indexer, forest = fitted.stages[-2], fitted.stages[-1]
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_speaker", labels=indexer.labels)
-    scoring = PipelineModel(stages=fitted.stages[:-2] + [forest, to_label])
+    forest = model.stages[-2]
     summary = dict(num_trees=forest.getNumTrees, num_classes=forest.numClasses,
                    num_features=forest.numFeatures, max_depth=forest.getMaxDepth(),
                    num_training_rows=n_rows, **{f"setting_{k}": str(v) for k, v in asdict(settings).items()})
-    return scoring, summary
+    return PipelineModel(stages=hashing_stages(settings) + model.stages), summary
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -119,9 +150,22 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, summary: dict, path: str) -> None:
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([summary]).coalesce(1).write.mode("overwrite").parquet(f"{path}/summary")
+    """Save a model in a folder of its own under ``path`` and list it, with its
+    summary, in the table ``<path>/saved``. Earlier models stay."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    model.save(folder)
+    row = {**summary, "folder": folder, "saved_at": time.time()}
+    spark.createDataFrame([row]).coalesce(1).write.mode("append").parquet(f"{path}/saved")
+
+
+def saved_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The summary of the model saved last under ``path``; no rows if none is."""
+    return spark.read.parquet(f"{path}/saved").orderBy(F.desc("saved_at")).limit(1)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")
+def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved last under ``path``, or None when none was saved there."""
+    if not path_exists(spark, f"{path}/saved"):
+        return None
+    last = saved_summary(spark, path).first()
+    return last and PipelineModel.load(last["folder"])

@@ -10,26 +10,35 @@ checkpoint folder and reloaded by scoring jobs instead of being refitted.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, CountVectorizerModel, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.classify import (
-    ForestSettings, fit_forest, label_index, load_model, model_input, save_model, score, split_of)
-from parley.operators.speeches import trimmed_speaker, with_text_features
+    ForestSettings, fit_forest, fit_hashed, fold_of, hashed_rows, label_index, load_model, model_input,
+    save_model, saved_summary, score, speaker_forest, split_of)
+from parley.operators.features import vector_entries
+from parley.operators.speeches import current_versions, trimmed_speaker, with_text_features
 from parley.plans.speech_text import current_speeches, patterns_of
-from parley.session import fingerprint, state_dir
-from parley.sources.tables import input_signature
+from parley.session import fingerprint, materialize, new_run_dir, state_dir
+from parley.sources.files import read_csv, read_json_lines
+from parley.sources.tables import SPEECHES_SCHEMA, input_signature
 from parley.sources.wordlists import stopword_list
 
 SETTINGS = ForestSettings()
 MODEL_INPUTS = ("speeches", "speaker_labels", "stopwords")
 
 
-def prepared_speeches(spark: SparkSession, data_dir: str, speeches: DataFrame) -> DataFrame:
+def prepared_speeches(spark: SparkSession, data_dir: str, speeches: DataFrame,
+                      stopwords: str = "core") -> DataFrame:
     """Model-ready rows: null text filled with '' before featurising, the
-    trimmed speaker as ``label`` (null when empty) and the split."""
+    trimmed speaker as ``label`` (null when empty) and the split. Phrases are
+    cut at the words of the list ``stopwords``."""
     filled = speeches.fillna("", subset=["text"])
-    corpus = with_text_features(filled, patterns_of(spark, data_dir), stopword_list(spark, data_dir),
+    corpus = with_text_features(filled, patterns_of(spark, data_dir), stopword_list(spark, data_dir, stopwords),
                                 SETTINGS.sizes)
     return model_input(corpus, SETTINGS.sizes).withColumns(
         {"label": trimmed_speaker(), "split": split_of(F.col("speech_id"))})
@@ -44,8 +53,8 @@ def model_dir(spark: SparkSession, data_dir: str, purpose: str = "speaker-forest
     return f"{state_dir(spark, purpose, data_dir)}/{fingerprint(input_signature(spark, data_dir, MODEL_INPUTS), SETTINGS)}"
 
 
-def fit_and_save(spark: SparkSession, prepared: DataFrame, path: str):
-    model, summary = fit_forest(_training_rows(prepared), SETTINGS)
+def fit_and_save(spark: SparkSession, prepared: DataFrame, path: str, settings: ForestSettings = SETTINGS):
+    model, summary = fit_forest(_training_rows(prepared), settings)
     save_model(spark, model, summary, path)
     return model
 
@@ -55,18 +64,20 @@ def fit_and_save(spark: SparkSession, prepared: DataFrame, path: str):
 _LOADED: dict[str, object] = {}
 
 
-def speaker_model(spark: SparkSession, data_dir: str):
-    """The saved scoring model for this data, fitted and saved on first use."""
-    path = model_dir(spark, data_dir)
+def _model_at(spark: SparkSession, path: str, prepare):
+    """The model saved at ``path``. Only when none was saved there is one
+    fitted on the rows that ``prepare()`` gives; a failed load is an error."""
     if path not in _LOADED:
-        try:
-            _LOADED[path] = load_model(path)
-        except Exception:
-            prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir))
-            _LOADED[path] = fit_and_save(spark, prepared, path)
+        _LOADED[path] = load_model(spark, path) or fit_and_save(spark, prepare(), path)
     return _LOADED[path]
 
 
+def speaker_model(spark: SparkSession, data_dir: str):
+    """The saved scoring model for this data, fitted and saved on first use."""
+    return _model_at(spark, model_dir(spark, data_dir),
+                     lambda: prepared_speeches(spark, data_dir, current_speeches(spark, data_dir)))
+
+
 # ------------------------------------------------------------------ jobs
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +134,7 @@ def train_speaker_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = model_dir(spark, data_dir)
     prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir))
     _LOADED[path] = fit_and_save(spark, prepared, path)
-    return spark.read.parquet(f"{path}/summary").select(
+    return saved_summary(spark, path).select(
         F.col("num_trees").cast("int"), F.col("num_classes").cast("int"),
         F.col("num_features").cast("int"), F.col("max_depth").cast("int"),
         F.col("num_training_rows").cast("long"))
@@ -140,10 +151,11 @@ def predict_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(model, _test_rows(spark, data_dir)).select("speech_id", "predicted_speaker", "probability")
 
 
-def attribution_rows(model, prepared: DataFrame) -> DataFrame:
+def attribution_rows(model, prepared: DataFrame, *more) -> DataFrame:
+    """Labelled test speeches with their predicted speaker and columns ``more``."""
     test = prepared.where((F.col("split") == "test") & F.col("label").isNotNull())
     return (score(model, test)
-            .select("speech_id", F.col("label").alias("speaker"), "predicted_speaker",
+            .select("speech_id", F.col("label").alias("speaker"), *more, "predicted_speaker",
                     (F.col("predicted_speaker") == F.col("label")).alias("correct")))
 
 
@@ -210,57 +222,109 @@ def attribution_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     signature = input_signature(spark, data_dir, MODEL_INPUTS + ("speech_feed",))
     path = f"{state_dir(spark, 'speaker-forest-merged', data_dir)}/{fingerprint(signature, SETTINGS)}"
     prepared = prepared_speeches(spark, data_dir, merged_speeches(spark, data_dir))
-    if path not in _LOADED:
-        try:
-            _LOADED[path] = load_model(path)
-        except Exception:
-            _LOADED[path] = fit_and_save(spark, prepared, path)
-    return attribution_rows(_LOADED[path], prepared)
+    return attribution_rows(_model_at(spark, path, lambda: prepared), prepared)
 
 
-# -------------------------------------------------- the original wiring
+# ----------------------------------------------------- from an export
 
-def attribution_reference_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy wiring of the speaker model, kept for comparison with the fixed
-    pipeline: IDF fitted on all speeches before the split, the bigram block
-    assembled three times (plus the score, 301 values), an unseeded-order
-    random 80/20 split with seed 123, and the forest fitted on all rows
-    including the test rows. Reports the resulting test error next to the
-    row counts; the fixed pipeline is :func:`speaker_attribution`.
+def attribute_export(spark: SparkSession, data_dir: str, export_path: str, export_format: str = "json",
+                     stopwords: str = "core") -> DataFrame:
+    """Speaker attribution of the speeches in a JSON Lines or CSV export.
+
+    Label patterns and the stop-word list named ``stopwords`` come from
+    ``data_dir``, speeches from the export alone. Fits and saves a model on its
+    training speeches and returns its labelled test speeches with their number
+    of n-grams and predicted speaker. Accuracy and test error are written to
+    the folder ``accuracy`` beside the result.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.feature import IDF, StringIndexer, VectorAssembler
+    readers = {"json": read_json_lines, "csv": read_csv}
+    speeches = current_versions(readers[export_format](spark, export_path, SPEECHES_SCHEMA))
+    prepared = prepared_speeches(spark, data_dir, speeches, stopwords)
+    out = new_run_dir(spark, "export-attribution")
+    model = fit_and_save(spark, prepared, f"{out}/model")
+    attribution_rows(model, prepared, n_grams()).write.parquet(f"{out}/speeches")
+    rows = spark.read.parquet(f"{out}/speeches")
+    accuracy_of(rows).write.parquet(f"{out}/accuracy")
+    return rows
 
-    from parley.operators.features import hashing_tf
-    from parley.session import materialize
 
-    prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir))
-    rows = prepared.where(F.col("label").isNotNull()).select(
-        "speech_id", "label", "vocab", *[f"ngrams_{n}" for n in SETTINGS.sizes])
-    features = Pipeline(stages=[
-        *[hashing_tf(n, SETTINGS.num_buckets) for n in SETTINGS.sizes],
-        *[IDF(inputCol=f"tf_{n}", outputCol=f"tfidf_{n}") for n in SETTINGS.sizes],
-        VectorAssembler(inputCols=["tfidf_2", "tfidf_2", "tfidf_2", "vocab"], outputCol="features"),
-    ]).fit(rows)
-    data = materialize(features.transform(rows).select("speech_id", "label", "features"))
-    train, test = data.randomSplit([0.8, 0.2], 123)
-    indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep").fit(train)
-    forest = RandomForestClassifier(
-        labelCol="label_idx", featuresCol="features", numTrees=SETTINGS.num_trees,
-        maxDepth=SETTINGS.max_depth, maxBins=SETTINGS.max_bins, impurity=SETTINGS.impurity,
-        featureSubsetStrategy=SETTINGS.feature_subset, seed=SETTINGS.seed,
-        maxMemoryInMB=SETTINGS.max_memory_mb)
-    model = forest.fit(indexer.transform(data))
-    predictions = model.transform(indexer.transform(test))
-    accuracy = MulticlassClassificationEvaluator(
-        labelCol="label_idx", predictionCol="prediction", metricName="accuracy").evaluate(predictions)
-    counts = data.agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.select(
-        "n_rows", F.lit(test.count()).cast("long").alias("n_test"),
-        F.lit(model.numFeatures).cast("int").alias("num_features"),
-        F.lit(accuracy).alias("accuracy"), F.lit(1.0 - accuracy).alias("test_error"))
+def n_grams():
+    """Occurrences of n-grams of every size in a prepared speech."""
+    return sum((F.size(f"ngrams_{n}") for n in SETTINGS.sizes), F.lit(0)).cast("long").alias("n_grams")
+
+
+# --------------------------------------------------------------- tuning
+
+CANDIDATES = (SETTINGS, replace(SETTINGS, num_trees=100, max_depth=8), replace(SETTINGS, num_trees=100, max_depth=12))
+FOLDS = 3
+
+
+def _hits(model, rows: DataFrame) -> tuple[int, int]:
+    """Rows scored, and those whose speaker is predicted rightly."""
+    right = F.count_if(F.col("predicted_speaker") == F.col("label"))
+    return tuple(model.transform(rows).agg(F.count(F.lit(1)), right).first())
+
+
+def tune_speaker_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the forest's size and depth by cross-validation.
+
+    Every candidate is fitted once without each fold of the training speeches,
+    IDF weights included, and measured on that fold. The best one (ties: fewer
+    trees, then less depth) is refitted on all training speeches, saved and
+    measured on the test speeches, which play no part before.
+    """
+    prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir)).where(F.col("label").isNotNull())
+    folded = prepared.where(F.col("split") == "train").withColumn("fold", fold_of(F.col("speech_id"), FOLDS))
+    train = materialize(hashed_rows(folded, SETTINGS, "fold"))
+    results = []
+    for settings in CANDIDATES:
+        folds = [_hits(fit_hashed(train.where(F.col("fold") != fold), settings), train.where(F.col("fold") == fold))
+                 for fold in range(FOLDS)]
+        measured, right = map(sum, zip(*folds))
+        results.append((settings, measured, right / measured))
+    best = min(results, key=lambda r: (-r[2], r[0].num_trees, r[0].max_depth))[0]
+    model = fit_and_save(spark, prepared, f"{new_run_dir(spark, 'tuned-forest')}/model", best)
+    n_test, right = _hits(model, prepared.where(F.col("split") == "test"))
+    return spark.createDataFrame(
+        [(s.num_trees, s.max_depth, measured, accuracy, s == best, right / n_test if s == best and n_test else None)
+         for s, measured, accuracy in results],
+        "num_trees int, max_depth int, n_validated long, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+# ---------------------------------------------------- the earlier wiring
+
+def string_hash_bucket(gram, buckets: int = 100):
+    """Bucket of a gram of ASCII characters by the 31-based string hash,
+    wrapped to a signed 32-bit integer."""
+    wrapped = F.aggregate(F.regexp_extract_all(gram, F.lit("(?s)."), 0), F.lit(0).cast("long"),
+                          lambda h, c: (h * 31 + F.ascii(c)).bitwiseAND(F.lit(0xFFFFFFFF)))
+    signed = F.when(wrapped >= 1 << 31, wrapped - (1 << 32)).otherwise(wrapped)
+    return F.pmod(signed, F.lit(buckets)).cast("int")
+
+
+def attribution_reference_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features and test error of the model's earlier wiring, for comparison
+    with :func:`speaker_attribution`.
+
+    It hashes by the 31-based string hash, weighs by document frequencies over
+    all current speeches, holds the 2-gram block three times over and then the
+    vocabulary score, and fits the forest on test speeches too. One row per
+    non-zero feature; ``test_error`` is the same in every row.
+    """
+    size = SETTINGS.num_buckets
+    prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir)).withColumn(
+        "buckets", F.transform("ngrams_2", lambda g: string_hash_bucket(g, size).cast("string")))
+    counter = CountVectorizerModel.from_vocabulary([str(b) for b in range(size)], inputCol="buckets", outputCol="counts")
+    counts = materialize(counter.transform(prepared).select("speech_id", "label", "split", "vocab", "counts"))
+    wiring = Pipeline(stages=[IDF(inputCol="counts", outputCol="tfidf"),
+                              VectorAssembler(inputCols=["tfidf", "tfidf", "tfidf", "vocab"], outputCol="features")])
+    rows = materialize(wiring.fit(counts).transform(counts).select("speech_id", "label", "split", "features"))
+    labelled = rows.where(F.col("label").isNotNull())
+    indexed = StringIndexer(inputCol="label", outputCol="label_idx").fit(labelled).transform(labelled)
+    scored = speaker_forest(SETTINGS).fit(indexed).transform(indexed.where(F.col("split") == "test"))
+    error = scored.agg(F.avg((F.col("prediction") != F.col("label_idx")).cast("double"))).first()[0]
+    return (rows.select("speech_id", F.inline(vector_entries(F.col("features"))))
+            .withColumn("test_error", F.lit(error).cast("double")))
 
 
 def attribution_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

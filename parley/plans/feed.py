@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.feed import (
-    CHANGE_COLUMNS, CHANGE_SCHEMA, copy_groups, merge_changes, payload_text, quarantine_rows,
+    CHANGE_COLUMNS, CHANGE_SCHEMA, copy_groups, merge_changes, payload_digest, payload_text, quarantine_rows,
     valid_changes, validate)
 from parley.plans.speech_text import current_speeches
-from parley.session import new_run_dir, state_dir
+from parley.session import materialize, new_run_dir, state_dir
 from parley.sources.snapshots import SnapshotTable
 from parley.sources.tables import SPEECHES_SCHEMA, input_signature, read_table
 
@@ -58,8 +58,8 @@ def speech_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "feed-ingest")
     validated = validate(read_table(spark, data_dir, "speech_feed")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine_rows(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
-        valid_changes(validated).write.mode("overwrite").parquet(f"{out}/changes")
+        quarantine_rows(validated).write.parquet(f"{out}/quarantine")
+        valid_changes(validated).write.parquet(f"{out}/changes")
     finally:
         validated.unpersist()
     return spark.read.schema(CHANGE_SCHEMA).parquet(f"{out}/changes").select(*CHANGE_COLUMNS)
@@ -74,8 +74,8 @@ def speech_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the valid feed changes into the speeches table in place.
 
     The table lives under the session's checkpoint folder and starts as the
-    current speeches; each run commits the merge as the next version. A
-    rerun with the same changes commits an equal table. When the speeches
+    current speeches; each run commits the merge as the next version, writing
+    only the speeches that the feed names. A rerun with the same changes commits an equal table. When the speeches
     table has changed, a new merged table starts from it.
     """
     base = input_signature(spark, data_dir, ["speeches"])
@@ -84,8 +84,9 @@ def speech_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if latest is None:
         table.commit(current_speeches(spark, data_dir), 0)
         latest = 0
-    merged = merge_changes(table.read(latest), feed_changes(spark, data_dir))
-    table.commit(merged, latest + 1)
+    changes = materialize(feed_changes(spark, data_dir))
+    changed = changes.select("speech_id").distinct()
+    table.update(merge_changes(table.read(latest).join(changed, "speech_id", "left_semi"), changes), changed, latest + 1)
     return table.read(latest + 1)
 
 
@@ -95,20 +96,22 @@ def feed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     status is 'applied' for the change that wins its speech (highest
     version, then latest received_at, then largest feed_id), 'superseded'
     for other first deliveries, and 'repeat' for later deliveries of a
-    payload already delivered. Built from the same aggregates as the merge
-    (first delivery per payload digest, winner per speech) joined back, so
-    no speech's or payload's rows are gathered into one task.
+    payload already delivered.
+
+    The feed is parsed once and reduced to ids and ordering columns. The first
+    delivery of each payload and the winner of each speech are written out
+    before they are joined back, so that Spark can split the deliveries of a
+    payload or speech that holds a large share of the feed.
     """
-    from parley.operators.feed import first_deliveries, payload_digest, winning_changes
-    valid = (validate(read_table(spark, data_dir, "speech_feed"))
-             .where(F.col("reason").isNull())
-             .withColumn("digest", payload_digest(F.col("payload")))
-             .select("digest", *CHANGE_COLUMNS))
-    kept = first_deliveries(valid, ["digest", *CHANGE_COLUMNS])
-    winners = winning_changes(kept.select(*CHANGE_COLUMNS)).select("speech_id", F.col("feed_id").alias("won"))
-    firsts = kept.select("digest", F.col("feed_id").alias("first"))
+    valid = materialize(validate(read_table(spark, data_dir, "speech_feed"))
+                        .where(F.col("reason").isNull())
+                        .select(payload_digest(F.col("payload")).alias("digest"), "feed_id", "speech_id", "version", "op", "received_at"))
+    order = ("version", "received_at", "feed_id")
+    firsts = materialize(valid.groupBy("digest").agg(F.min(F.struct("received_at", "feed_id", "speech_id", "version")).alias("r"))
+                         .select("digest", "r.*"))
+    winners = materialize(firsts.groupBy("speech_id").agg(F.max(F.struct(*order))["feed_id"].alias("won")))
     status = (F.when(F.col("feed_id") != F.col("first"), F.lit("repeat"))
               .when(F.col("feed_id") == F.col("won"), F.lit("applied"))
               .otherwise(F.lit("superseded")))
-    return (valid.join(firsts, "digest").join(winners, "speech_id")
+    return (valid.join(firsts.select("digest", F.col("feed_id").alias("first")), "digest").join(winners, "speech_id")
             .select("feed_id", "speech_id", "version", "op", "received_at", status.alias("status")))

@@ -422,7 +422,8 @@ def paragraph_retention_by_speaker(spark: SparkSession, data_dir: str) -> DataFr
 def stopword_share_by_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each speaker's tokens that are core stop words."""
     stop = stopword_list(spark, data_dir)
-    corpus = labelled_corpus(spark, data_dir, with_stopwords=False)
+    corpus = labelled_corpus(spark, data_dir, with_stopwords=False).withColumn(
+        "lower_tokens", F.coalesce("lower_tokens", F.array().cast("array<string>")))
     n_stop = F.size(F.filter("lower_tokens", lambda w: w.isin(stop))) if stop else F.lit(0)
     return (corpus.select("speaker", F.size("lower_tokens").alias("t"), n_stop.alias("s"))
             .groupBy("speaker")
@@ -464,3 +465,47 @@ def speaker_distinctive_bigrams(spark: SparkSession, data_dir: str, k: int = 10)
     ranked = df.select("speaker", "gram", F.col("y_i").alias("n"), z.alias("z"))
     rank = F.row_number().over(Window.partitionBy("speaker").orderBy(F.col("z").desc(), F.col("gram").asc()))
     return ranked.withColumn("rank", rank).where(F.col("rank") <= k).select("speaker", "rank", "gram", "n", "z")
+
+
+def speaker_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered spelling of a speaker with the one name to use for it.
+
+    Spellings that differ only in case and white space are one person, whose
+    name is the most frequent spelling without surplus white space (ties: the
+    first in byte order). Speeches are counted per spelling first, so the join
+    is between distinct spellings whatever a speaker's share of the speeches.
+    """
+    tidy = F.array_join(tx.tokens("speaker"), " ")
+    spellings = (current_speeches(spark, data_dir, ["speaker"]).groupBy("speaker")
+                 .agg(F.count(F.lit(1)).alias("n_speeches"))
+                 .withColumn("tidy", tidy).where(F.col("tidy") != "")
+                 .withColumn("person", tx.unicode_lower("tidy")))
+    forms = spellings.groupBy("person", "tidy").agg(F.sum("n_speeches").alias("n"))
+    names = forms.groupBy("person").agg(F.min(F.struct((-F.col("n")).alias("order"), "tidy"))["tidy"].alias("canonical_speaker"))
+    return spellings.join(names, "person").select("speaker", "canonical_speaker", "n_speeches")
+
+
+def rising_phrases_by_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k 2-grams of each UTC delivery year whose share of the year's 2-grams
+    grew most since the year before (a top-k report).
+
+    A year needs 2-grams in it and in the year before. Each count is added to
+    its own year and, as ``n_before``, to the next: one aggregation, no join
+    between the grams of two years. Shares are compared exactly, as integers
+    over the common denominator.
+    """
+    grams = (speech_corpus(spark, data_dir).where(F.col("delivered_at").isNotNull())
+             .select(utc_year(F.col("delivered_at")).alias("year"), F.explode("ngrams_2").alias("gram")))
+    counts = materialize(grams.groupBy("year", "gram").agg(F.count(F.lit(1)).alias("n")))
+    none = F.lit(0).cast("long")
+    both = counts.select("year", "gram", "n", none.alias("n_before")).union(
+        counts.select(F.col("year") + 1, "gram", none, "n"))
+    totals = both.groupBy("year").agg(F.sum("n").alias("total"), F.sum("n_before").alias("total_before"))
+    pairs = both.groupBy("year", "gram").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before")).join(totals, "year")
+    n, n_before, total, total_before = (F.col(c).cast("decimal(18,0)") for c in ("n", "n_before", "total", "total_before"))
+    gain = n * total_before - n_before * total
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("gain"), "gram"))
+    return (pairs.withColumn("gain", gain).where((F.col("gain") > 0) & (F.col("total_before") > 0))
+            .withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("year", "rank", "gram", "n", "n_before",
+                    (F.col("gain").cast("double") / F.col("total") / F.col("total_before")).alias("growth")))

@@ -14,15 +14,16 @@ from parley.operators.speeches import trimmed_speaker
 from parley.plans.attribution import model_dir, prepared_speeches, speaker_model
 from parley.plans.speech_text import current_speeches
 from parley.session import state_dir
-from parley.sources.tables import SPEECH_COLUMNS, stream_location
+from parley.sources.tables import SPEECH_COLUMNS, input_signature, stream_location
 from parley.streaming.feed import (
     feed_source, ingest_feed_stream, monthly_counts_stream, scoring_stream, speeches_source)
 
 
 def speech_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream the feed into the speeches table (validate, quarantine,
-    deduplicate, merge) and return the table once the feed is consumed."""
-    root = state_dir(spark, "feed-stream", data_dir)
+    deduplicate, merge) and return the table once the feed is consumed. When
+    the speeches table has changed, a new stream starts from it."""
+    root = f"{state_dir(spark, 'feed-stream', data_dir)}/{input_signature(spark, data_dir, ['speeches'])}"
     source = feed_source(spark, *stream_location(spark, data_dir, "speech_feed"), max_files)
     table = ingest_feed_stream(spark, source, current_speeches(spark, data_dir), root)
     return table.read().select(*SPEECH_COLUMNS)

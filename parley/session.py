@@ -68,6 +68,12 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def fingerprint(*parts: object) -> str:
     """Short stable digest used to name folders derived from inputs."""
     text = "\x1f".join(str(p) for p in parts)

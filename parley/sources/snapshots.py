@@ -1,25 +1,35 @@
 """Versioned Parquet tables for jobs that update a table in place.
 
-Plain Parquet cannot be overwritten while it is being read, so a table is
-a folder of immutable versions plus a small commit log::
-
-    <root>/version=<n>/   the table as of version n
-    <root>/_log/          one row per committed version
-
-A version folder is written first and logged second; readers follow the
-log, so a half-written version is never seen and rewriting the same
-version number after a failure is harmless. Jobs that derive version
-``n + 1`` from version ``n`` (for example one streaming micro-batch) are
-therefore idempotent when replayed. With a table format that supports
-MERGE (Delta Lake, Iceberg) the same jobs become a MERGE INTO.
+Plain Parquet cannot be overwritten while it is being read, so a table is a
+folder of immutable commits plus a small log::
+
+    <root>/<commit>/rows      a whole table, or only its changed rows
+    <root>/<commit>/touched   for changes: the keys whose earlier rows they replace
+    <root>/_log/              one row per commit: version, folder, whole or not
+
+A commit is written first and logged second; readers follow the log, so a
+half-written commit is never seen. Nothing is overwritten: a job that repeats
+version ``n + 1`` after a failure derives it from version ``n`` again and logs
+an equal one. An update writes only what changed; after ``CHANGES_KEPT``
+updates the table is written out whole, which keeps reads short. With a table
+format that supports MERGE (Delta Lake, Iceberg) the same jobs become a MERGE
+INTO.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
+
+from parley.session import path_exists
+
+CHANGES_KEPT = 16
+_LOG = "version long, folder string, whole boolean, committed_at double"
 
 
 class SnapshotTable:
@@ -28,25 +38,60 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def _log(self) -> DataFrame:
+        """One row per version: a whole table where there is one, else the latest commit."""
+        path = f"{self.root}/_log"
+        log = self.spark.read.schema(_LOG).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], _LOG)
+        chosen = F.max_by(F.struct("folder", "whole"), F.struct("whole", "committed_at"))
+        return log.groupBy("version").agg(chosen.alias("c")).select("version", "c.*")
 
     def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(f"{self.root}/_log").agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return None if row[0] is None else int(row[0])
+        return self._log().agg(F.max("version")).first()[0]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            version = self.latest_version()
-        if version is None:
+    def _commits(self, version: int | None) -> list[Row]:
+        """The last whole table up to ``version`` and the changes after it."""
+        log = self._log()
+        if version is not None:
+            log = log.where(F.col("version") <= version)
+        start = log.where("whole").agg(F.max("version")).first()[0]
+        if start is None:
             raise FileNotFoundError(f"table {self.root} has no committed version")
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        return log.where(F.col("version") >= start).orderBy("version").collect()
+
+    def _rows(self, commit: Row) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{commit.folder}/rows")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        commits = self._commits(version)
+        if len(commits) == 1:
+            return self._rows(commits[0])
+        rows = reduce(DataFrame.union, [self._rows(c).withColumn("_at", F.lit(c.version)) for c in commits])
+        touched = reduce(DataFrame.union, [self.spark.read.parquet(f"{c.folder}/touched").withColumn("_last", F.lit(c.version))
+                                           for c in commits[1:]])
+        key = touched.columns[0]
+        return (rows.join(touched.groupBy(key).agg(F.max("_last").alias("_last")), key, "left")
+                .where(F.col("_last").isNull() | (F.col("_at") >= F.col("_last"))).select(*self.schema.names))
+
+    def read_each(self) -> DataFrame:
+        """The rows of every version together, for tables whose versions are whole and separate."""
+        folders = [f"{r.folder}/rows" for r in self._log().collect()]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def commit(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            self._version_path(version))
-        (self.spark.createDataFrame([(version,)], "version long")
-         .write.mode("append").parquet(f"{self.root}/_log"))
+        """Write ``df`` as the whole table."""
+        folder = f"{self.root}/{uuid.uuid4().hex}"
+        df.select(*self.schema.names).write.parquet(f"{folder}/rows")
+        self._record(version, folder, True)
+
+    def update(self, rows: DataFrame, touched: DataFrame, version: int) -> None:
+        """Replace all rows whose key is in ``touched`` (one column, never null) by ``rows``."""
+        folder = f"{self.root}/{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(f"{folder}/rows")
+        touched.write.parquet(f"{folder}/touched")
+        self._record(version, folder, False)
+        if len(self._commits(version)) > CHANGES_KEPT:
+            self.commit(self.read(version), version)
+
+    def _record(self, version: int, folder: str, whole: bool) -> None:
+        row = self.spark.createDataFrame([(version, folder, whole, time.time())], _LOG)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")

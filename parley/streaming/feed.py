@@ -4,7 +4,7 @@ All three jobs use ``foreachBatch`` with a checkpointed source, and keep
 their results in :class:`~parley.sources.snapshots.SnapshotTable` folders
 whose version ``b + 1`` is derived only from version ``b`` and micro-batch
 ``b``. Spark replays an unfinished micro-batch with the same rows after a
-restart, so a replay rewrites the same version: no loss, no double
+restart, so a replay commits an equal version: no loss, no double
 application.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from parley.functions.time import utc_month_start
 from parley.operators.feed import (
-    CHANGE_COLUMNS, CHANGE_SCHEMA, first_deliveries, merge_changes, payload_digest,
+    CHANGE_COLUMNS, CHANGE_SCHEMA, QUARANTINE_COLUMNS, first_deliveries, merge_changes, payload_digest,
     quarantine_rows, validate)
 from parley.operators.speeches import trimmed_speaker
 from parley.sources.snapshots import SnapshotTable
@@ -26,6 +26,9 @@ from parley.sources.tables import SPEECH_FEED_SCHEMA, SPEECHES_SCHEMA
 KEPT_SCHEMA = T.StructType([T.StructField("digest", T.StringType()), *CHANGE_SCHEMA.fields])
 KEPT_COLUMNS = [f.name for f in KEPT_SCHEMA.fields]
 
+QUARANTINE_SCHEMA = T.StructType([f for f in SPEECH_FEED_SCHEMA.fields if f.name in QUARANTINE_COLUMNS]
+                                 + [T.StructField("reason", T.StringType())])
+
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("speaker", T.StringType()),
     T.StructField("month", T.TimestampType()),
@@ -68,14 +71,17 @@ def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append
     query.awaitTermination()
 
 
-def _merge_first_deliveries(previous: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
-    """Kept first deliveries after a micro-batch: only digests the batch
-    delivered again are re-aggregated; every other kept row is carried
-    over as it is."""
+def _keep_first_deliveries(table: SnapshotTable, new: DataFrame, batch_id: int) -> None:
+    """Commit a micro-batch's deliveries: only digests the batch delivered
+    again are re-aggregated and written."""
     touched = new.select("digest").distinct()
-    carried = previous.join(touched, "digest", "left_anti")
-    redone = first_deliveries(previous.join(touched, "digest", "left_semi").unionByName(new), columns)
-    return carried.unionByName(redone.select(*columns))
+    columns = table.schema.names
+    rows = table.read(batch_id).join(touched, "digest", "left_semi").select(*columns).unionByName(new.select(*columns))
+    table.update(first_deliveries(rows, columns), touched, batch_id + 1)
+
+
+def _quarantine(spark: SparkSession, root: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
 def ingest_feed_stream(spark: SparkSession, source: DataFrame, base: DataFrame, root: str) -> SnapshotTable:
@@ -87,7 +93,7 @@ def ingest_feed_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
     version 0 is ``base``. A micro-batch recomputes only the speech ids it
     touches, from the base row and all kept changes of those ids, so a
     change arriving late never overrides a newer one and a repeated
-    delivery is applied once; other rows are carried over.
+    delivery is applied once; other rows are not written again.
     """
     kept = SnapshotTable(spark, f"{root}/changes", KEPT_SCHEMA)
     speeches = SnapshotTable(spark, f"{root}/speeches", SPEECHES_SCHEMA)
@@ -97,18 +103,17 @@ def ingest_feed_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         validated = validate(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quarantine_rows(validated).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+            _quarantine(spark, root).commit(quarantine_rows(validated), batch_id)
             new = (validated.where(F.col("reason").isNull())
                    .withColumn("digest", payload_digest(F.col("payload"))).select(*KEPT_COLUMNS))
-            kept.commit(_merge_first_deliveries(kept.read(batch_id), new, KEPT_COLUMNS), batch_id + 1)
+            _keep_first_deliveries(kept, new, batch_id)
             # Every speech the batch delivers a change for, including an
             # earlier delivery of a payload already kept.
             affected = new.select("speech_id").distinct()
             changes = kept.read(batch_id + 1).join(affected, "speech_id", "left_semi")
             redone = merge_changes(speeches.read(0).join(affected, "speech_id", "left_semi"),
                                    changes.select(*CHANGE_COLUMNS))
-            carried = speeches.read(batch_id).join(affected, "speech_id", "left_anti")
-            speeches.commit(carried.unionByName(redone), batch_id + 1)
+            speeches.update(redone, affected, batch_id + 1)
         finally:
             validated.unpersist()
 
@@ -118,7 +123,7 @@ def ingest_feed_stream(spark: SparkSession, source: DataFrame, base: DataFrame,
 
 def quarantine_of(spark: SparkSession, root: str) -> DataFrame:
     """Every quarantined row of an ingest stream so far."""
-    return spark.read.parquet(f"{root}/quarantine")
+    return _quarantine(spark, root).read_each()
 
 
 def monthly_counts_stream(spark: SparkSession, source: DataFrame, root: str) -> SnapshotTable:
@@ -164,11 +169,11 @@ def scoring_stream(spark: SparkSession, source: DataFrame, score_changes, root:
     def process(batch: DataFrame, batch_id: int) -> None:
         validated = validate(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quarantine_rows(validated).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+            _quarantine(spark, root).commit(quarantine_rows(validated), batch_id)
             upserts = (validated.where(F.col("reason").isNull() & (F.col("op") == "upsert"))
                        .withColumn("digest", payload_digest(F.col("payload"))))
             new = score_changes(upserts).select(*columns)
-            scored.commit(_merge_first_deliveries(scored.read(batch_id), new, columns), batch_id + 1)
+            _keep_first_deliveries(scored, new, batch_id)
         finally:
             validated.unpersist()
 

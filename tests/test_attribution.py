@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from parley.operators.classify import ForestSettings, fit_forest, score
 from parley.operators.speeches import NGRAM_SIZES
 from parley.plans import attribution as at
+from parley.sources.files import write_csv, write_json_lines
+from parley.sources.tables import read_table
 from tests.compare import assert_same_rows, duck
 
 
@@ -81,3 +83,34 @@ def test_held_out_accuracy_beats_majority(spark):
     sums = model.transform(test).select(F.aggregate(vector_to_array("probability"), F.lit(0.0),
                                                     lambda a, b: a + b).alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_export_attribution_is_the_same_for_both_formats(spark, d, split, tmp_path):
+    speeches = read_table(spark, d, "speeches")
+    write_json_lines(speeches, f"{tmp_path}/json")
+    write_csv(speeches, f"{tmp_path}/csv")
+    by_json, by_csv = ({r.speech_id: (r.speaker, r.n_grams) for r in at.attribute_export(spark, d, f"{tmp_path}/{kind}", kind, "extended").collect()}
+                       for kind in ("json", "csv"))
+    assert by_json == by_csv
+    assert {k: speaker for k, (speaker, _) in by_json.items()} == {k: lab for k, (s, lab) in split.items() if s == "test" and lab}
+
+
+def test_tuning_measures_every_training_row_once(spark, d, split, monkeypatch):
+    small = [ForestSettings(num_trees=n, max_depth=depth) for n, depth in ((8, 3), (4, 3), (4, 5))]
+    monkeypatch.setattr(at, "CANDIDATES", small)
+    rows = at.tune_speaker_forest(spark, d).collect()
+    assert {r.n_validated for r in rows} == {sum(1 for s, lab in split.values() if s == "train" and lab)}
+    best = min(rows, key=lambda r: (-r.cv_accuracy, r.num_trees, r.max_depth))
+    assert [r for r in rows if r.chosen] == [best] and [r for r in rows if r.test_accuracy is not None] == [best]
+
+
+def test_string_hash_buckets(spark):
+    grams = spark.createDataFrame([("green tea", 55), ("red car", 53), ("", 0)], "gram string, bucket int")
+    assert all(r.found == r.bucket for r in grams.withColumn("found", at.string_hash_bucket(F.col("gram"))).collect())
+
+
+def test_document_frequencies_come_from_training_rows_only(spark):
+    rows = spark.createDataFrame([(x, ["red car"] * (i % 2)) for i, x in enumerate("abab")], "label string, g array<string>")
+    rows = rows.withColumns({f"ngrams_{n}": F.col("g") for n in NGRAM_SIZES}).withColumn("vocab", F.lit(0.5))
+    model, _ = fit_forest(rows, ForestSettings(num_trees=2))
+    assert {s.numDocs for s in model.stages if hasattr(s, "numDocs")} == {4}

@@ -12,6 +12,7 @@ import pytest
 
 from parley.plans import speech_text as st
 from parley.plans import walkthrough as wk
+from parley.sources.tables import SPEECHES_SCHEMA
 from tests import brute
 
 
@@ -195,3 +196,34 @@ def test_speaker_distinctive_bigrams(spark, corpus):
             # Only grams whose scores agree to rounding may swap places.
             assert any(math.isclose(w[2], z, rel_tol=1e-12) for k2, w in want.items()
                        if k2[0] == key[0] and w[0] == got[key][0])
+
+
+def test_rising_phrases(spark, corpus):
+    d, rows, _, _ = corpus
+    years = defaultdict(Counter)
+    for r in rows:
+        if r["delivered"] is not None:
+            years[r["delivered"].astimezone(dt.timezone.utc).year].update(r["grams"][2])
+    want = set()
+    for year, now in years.items():
+        before = years.get(year - 1, Counter())
+        total, total_before = now.total(), before.total()
+        if total and total_before:
+            gains = {g: n * total_before - before[g] * total for g, n in now.items()}
+            ranked = sorted((g for g in gains if gains[g] > 0), key=lambda g: (-gains[g], g.encode()))[:10]
+            want.update((year, i + 1, g, now[g], before[g]) for i, g in enumerate(ranked))
+    got = st.rising_phrases_by_year(spark, d).collect()
+    assert {tuple(r)[:5] for r in got} == want and len(got) == len(want)
+    for r in got:
+        share = r.n / years[r.year].total() - r.n_before / years[r.year - 1].total()
+        assert math.isclose(r.growth, share, rel_tol=1e-6)
+
+
+def test_speaker_name_directory(spark, tmp_path):
+    now = dt.datetime(2024, 1, 1)
+    names = ["Ann Roe", "Ann Roe", " Ann Roe ", "ANN  ROE", "ann roe", "Bo", "bo", "Zoë", "Zoe", "", " \t", None]
+    rows = [(i, name, None, None, now, None, None) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, SPEECHES_SCHEMA).write.parquet(f"{tmp_path}/speeches.parquet")
+    got = {r.speaker: (r.canonical_speaker, r.n_speeches) for r in st.speaker_name_directory(spark, str(tmp_path)).collect()}
+    assert got == {"Ann Roe": ("Ann Roe", 2), " Ann Roe ": ("Ann Roe", 1), "ANN  ROE": ("Ann Roe", 1), "ann roe": ("Ann Roe", 1),
+                   "Bo": ("Bo", 1), "bo": ("Bo", 1), "Zoë": ("Zoë", 1), "Zoe": ("Zoe", 1)}
