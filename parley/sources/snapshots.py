@@ -38,25 +38,25 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _log(self) -> DataFrame:
-        """One row per version: a whole table where there is one, else the latest commit."""
+    def _log(self) -> list[Row]:
+        """One entry per version, in order: a whole table where there is one, else the latest commit."""
         path = f"{self.root}/_log"
-        log = self.spark.read.schema(_LOG).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], _LOG)
-        chosen = F.max_by(F.struct("folder", "whole"), F.struct("whole", "committed_at"))
-        return log.groupBy("version").agg(chosen.alias("c")).select("version", "c.*")
+        if not path_exists(self.spark, path):
+            return []
+        entries = self.spark.read.schema(_LOG).parquet(path).collect()
+        chosen = {e.version: e for e in sorted(entries, key=lambda e: (e.whole, e.committed_at))}
+        return [chosen[version] for version in sorted(chosen)]
 
     def latest_version(self) -> int | None:
-        return self._log().agg(F.max("version")).first()[0]
+        return max((e.version for e in self._log()), default=None)
 
     def _commits(self, version: int | None) -> list[Row]:
         """The last whole table up to ``version`` and the changes after it."""
-        log = self._log()
-        if version is not None:
-            log = log.where(F.col("version") <= version)
-        start = log.where("whole").agg(F.max("version")).first()[0]
-        if start is None:
+        log = [e for e in self._log() if version is None or e.version <= version]
+        starts = [i for i, e in enumerate(log) if e.whole]
+        if not starts:
             raise FileNotFoundError(f"table {self.root} has no committed version")
-        return log.where(F.col("version") >= start).orderBy("version").collect()
+        return log[starts[-1]:]
 
     def _rows(self, commit: Row) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{commit.folder}/rows")
@@ -74,7 +74,7 @@ class SnapshotTable:
 
     def read_each(self) -> DataFrame:
         """The rows of every version together, for tables whose versions are whole and separate."""
-        folders = [f"{r.folder}/rows" for r in self._log().collect()]
+        folders = [f"{r.folder}/rows" for r in self._log()]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def commit(self, df: DataFrame, version: int) -> None:
