@@ -21,6 +21,8 @@ COLLISION_SHARE = 0.5
 MIN_CANDIDATES = 0.2
 WIDEN = 1.1
 STEPS = 63
+# Vectors share an index only if none is more than this many times longer than another.
+LENGTH_RATIO = 2.0
 VECTORS_PER_BLOCK = 10_000
 QUERIES_PER_BLOCK = 5_000
 
@@ -67,6 +69,15 @@ class CollisionIndex:
         return np.flatnonzero(colliding(bisect_left(range(STEPS), wanted, key=lambda step: np.count_nonzero(colliding(step)))))
 
 
+def length_bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """Positions of the vectors, dealt into bands of similar length. Scaled by
+    a much longer vector, the others would shrink to one point that no
+    projection can tell apart."""
+    lengths = np.log(np.hypot.reduce(vectors, axis=1)) / np.log(LENGTH_RATIO)
+    bands = np.floor(lengths.max() - lengths)
+    return [np.flatnonzero(bands == band) for band in np.unique(bands)]
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector takes part: not null or zero, all components finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -88,9 +99,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
                 .groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding")))
 
     vectors, queries = prepared(vectors), prepared(queries)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    facts = vectors.agg(F.count("*").alias("n"), F.max(length).alias("longest"), F.mode(F.size("embedding")).alias("width")).first()
-    longest, width = facts["longest"], facts["width"] or 0
+    facts = vectors.agg(F.count("*").alias("n"), F.mode(F.size("embedding")).alias("width")).first()
+    width = facts["width"] or 0
     vector_blocks = max(1, math.ceil(facts["n"] / VECTORS_PER_BLOCK))
     query_blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
 
@@ -103,10 +113,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
         found = []
         if len(rows) and len(asked):
             ids, block = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy())
-            index = CollisionIndex(block, longest)
-            wanted = 5 * k + math.ceil(MIN_CANDIDATES * len(ids))
+            bands = [(band, CollisionIndex(block[band], np.linalg.norm(block[band], axis=1).max()), 5 * k + math.ceil(MIN_CANDIDATES * len(band)))
+                     for band in length_bands(block)]
             for query_id, query in zip(asked["vec_id"], asked["embedding"]):
-                near = index.candidates(query, wanted)
+                near = np.concatenate([band[index.candidates(query, wanted)] for band, index, wanted in bands])
                 near = near[ids[near] != query_id]
                 scores = block[near] @ query
                 best = np.lexsort((ids[near], -scores))[:k]

@@ -46,6 +46,24 @@ def test_recall_where_the_nearest_are_barely_nearer():
     assert hits / 2000 >= 0.9
 
 
+@pytest.mark.parametrize("times", [10, 100])
+def test_recall_beside_a_much_longer_vector(spark, times):
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(64, 64))[rng.integers(0, 64, 10_000)] * 0.6 + rng.normal(size=(10_000, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    rows[1] *= times
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 200 = 0"), 20).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert len(found) == 50
+    hits = 0
+    for q, got in found.items():
+        order = np.argsort(-(rows @ rows[q]))
+        hits += len(got & set(order[order != q][:20].tolist()))
+    assert hits / (20 * len(found)) >= 0.9
+
+
 def test_odd_rows_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0]) for i in range(1, 8)] + [(20, [2.0, 0.0]), (20, [2.0, 0.0]), (40, None), (41, [0.0, 0.0]), (42, [nan, 1.0]),
