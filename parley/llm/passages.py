@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SENTENCES = 2
-MIN_WORDS = 25
+# Only keeps apart texts that share a few short remarks by chance ("Yes. Thank you."). A passage pasted in
+# mid-sentence loses its first sentence to the text before it, and the rest may be short.
+MIN_WORDS = 5
 
 # A sentence ends behind its closing marks and the white space after them.
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
@@ -64,9 +66,9 @@ def drop_repeated_passages(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
 
     def hashes(frames):
         for frame in frames:
-            for doc, text in zip(frame["_doc"], frame["text"]):
-                runs = np.array([h for h, *_ in sentence_runs(text, min_sentences, min_words)[1]], np.uint64)
-                yield pd.DataFrame({"run": np.unique(runs).view(np.int64), "_doc": doc})
+            runs = [np.unique(np.array([h for h, *_ in sentence_runs(text, min_sentences, min_words)[1]], np.uint64)) for text in frame["text"]]
+            yield pd.DataFrame({"run": np.concatenate([np.empty(0, np.uint64), *runs]).view(np.int64),
+                                "_doc": np.repeat(frame["_doc"].to_numpy(), [len(r) for r in runs])})
 
     runs = docs.select("_doc", "text").mapInPandas(hashes, "run long, _doc long")
     repeated = (runs.groupBy("run").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))

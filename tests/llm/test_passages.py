@@ -38,3 +38,15 @@ def test_later_copies_go_and_the_rest_stays(spark):
     assert 0 < len(found[40]["text"]) < len("same words. " * 50)
     assert drop_repeated_passages(docs).count() == len(rows)
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_pasted_in_mid_sentence_go(spark):
+    rng = random.Random(3)
+    rows, kept = [], {}
+    for n in range(51, 61):
+        opening, rest = _sentence(rng, n - 24), _sentence(rng, 12) + _sentence(rng, 12)
+        before, after = _sentence(rng, 20) + "an unfinished ", _sentence(rng, 20)
+        rows += [(n, _sentence(rng, 9) + opening + rest), (100 + n, before + opening + rest + after)]
+        kept |= {n: rows[-2][1], 100 + n: before + opening + after}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_passages(docs).collect()} == kept
