@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +96,15 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known licence that a document is, or holds as a whole part."""
-    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+    """Every known licence that a document is, or holds as a whole part. A table
+    ``licences`` (licence, text) adds to the texts that the library knows."""
+    known = list(licences.LICENCE_TEXTS)
+    try:
+        known += [tuple(r) for r in read_table(spark, data_dir, "licences").select("licence", "text").collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return licences.scan_licences(read_table(spark, data_dir, "documents"), known)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Licence texts and notices as they are published, by SPDX identifier."""
+"""Licence texts and notices as they are published, by SPDX identifier.
+
+Long licences are kept whole in ``licence_files``, one file for each identifier.
+"""
+
+from importlib.resources import files
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -44,6 +49,39 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+_BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation
+and/or other materials provided with the distribution.
+"""
+
+_BSD_3 = _BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission.
+"""
+
+_BSD_WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
 LICENCE_TEXTS = [
     ("MIT", _MIT),
     ("MIT", f"MIT License\n{_MIT}"),
@@ -59,5 +97,16 @@ LICENCE_TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *((name, title + text + _BSD_WARRANTY) for name, text, titles in (
+        ("BSD-2-Clause", _BSD_2, ("", "BSD 2-Clause License\n")), ("BSD-3-Clause", _BSD_3, ("", "BSD 3-Clause License\n"))) for title in titles),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("MPL-2.0", _MPL),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.1-only", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3."),
+    *((name, files("parley.llm").joinpath("licence_files", f"{name}.txt").read_text(encoding="utf-8")) for name in (
+        "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0")),
 ]
 """(identifier, text) rows; a licence with several usual forms has a row for each."""
