@@ -9,12 +9,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import contamination, credentials, language, licences, neighbours, packing, passages, pii, simhash, toxicity
+from parley.llm import (
+    contamination, credentials, language, licences, mixing, neighbours, packing, passages, pii, simhash, toxicity, whitening)
+from parley.operators.ranking import running_total
+from parley.session import materialize
 from parley.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 TOXIC_FROM = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
+# How much likelier a document labelled good or bad is drawn than one without a label.
+GOOD, BAD = 2.0, 0.5
+EMBEDDING_STEPS = 256
 
 
 def default_ranks() -> str:
@@ -78,10 +85,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: str):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
+    def number_of(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", pii.personal_data(F.col("text"), pii.train_tagger()).alias("found")).select("doc_id", "found.*")
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(number_of, pii.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +119,43 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every secret in the documents, with the forest's score."""
     return credentials.find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes of each document.
+
+    Sources in code-point order weigh 5, 2, 1 and so on again, null last, and
+    share as many words as there are. Documents labelled as good are drawn
+    before others where a source isn't taken whole.
+    """
+    text = F.col("text")
+    quality = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(text).alias("size"), F.xxhash64(text).alias("content"))
+    worth = F.coalesce(BAD + (GOOD - BAD) * F.col("quality"), F.lit(1.0))
+    docs = materialize(docs.join(quality, "doc_id", "left").select(
+        "doc_id", "source", "size", mixing.draw_key(worth, F.col("doc_id"), F.col("content")).alias("key")))
+    sources = running_total(docs.groupBy("source").agg(F.sum("size").alias("size")), [F.col("source").asc_nulls_last()], F.lit(1), "number")
+    weights = F.array(*map(F.lit, SOURCE_WEIGHTS))
+    sources = sources.withColumn("weight", F.get(weights, ((F.col("number") - 1) % len(SOURCE_WEIGHTS)).cast("int")))
+    return (mixing.mix_sources(docs, mixing.share_targets(sources))
+            .select("doc_id", "source", "size", "source_size", "target", "passes", "taken"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding along the directions in which embeddings vary most, in
+    units of their standard deviation.
+
+    Components are rounded down to steps of 1/256. The directions are learned
+    from each different vector once; copies are projected like any other row.
+    """
+    rows = whitening.usable_vectors(read_table(spark, data_dir, "embeddings"), "embedding").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * EMBEDDING_STEPS)).alias("x"))
+    learned = whitening.fit_whitening(rows.select("x").distinct(), components)
+    if learned is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.lit([float(v / learned.total_variance) for v in learned.variances])
+    return (whitening.whiten(rows, learned)
+            .select("vec_id", whitening.squared_deviation("x", learned).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(learned.count).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(learned.identity_error).alias("identity_error")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
@@ -28,17 +29,36 @@ from parley.session import materialize
 # characters (each with a leading space), white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space that the split pattern would step back over character by
+# character, deeper than the encoder's stack reaches. Such a run is one token
+# group up to its last character, which belongs to the word after it.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
+
 # Branches that the search for a packing may look at, and completions that it
 # keeps for each branch, beyond which it settles for the best found.
 SEARCH_NODES = 2000
 COMPLETIONS = 6
+# Every so many branches the rest is packed by best fit, which may be a better solution.
+CLOSE_EVERY = 20
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks_path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    """The byte-pair tokens of a text of any length."""
+    ids: list[int] = []
+    at = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += _encoding(ranks_path).encode_ordinary(text[at:run.start()])
+        ids += _encoding(ranks_path, r"\s+").encode_ordinary(text[run.start():end])
+        at = end
+    return ids + _encoding(ranks_path).encode_ordinary(text[at:])
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, end_token: int, capacity: int) -> DataFrame:
@@ -51,18 +71,17 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_token: int, capacity: int
     executor can open.
     """
     def cut(frames):
-        encoding = _encoding(ranks_path)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array(encoding.encode_ordinary(text or "") + [end_token], "<u4")
+                ids = np.array(token_ids(text or "", ranks_path) + [end_token], "<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length int, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -123,14 +142,13 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[in
     Depth-first bin completion: each step fills a bin around the longest
     length left, by one of its undominated completions. Best fit gives the
     first solution, and a branch ends when its waste leaves no way to beat
-    the best solution so far. With many pieces a completion is repeated while
-    the histogram allows it.
+    the best solution so far. A completion is first repeated while the
+    histogram allows it, then tried once.
     """
     total = sum(size * n for size, n in counts.items())
     least = math.ceil(total / capacity)
     best = best_fit(counts, capacity)
     fewest = sum(n for n, _ in best)
-    repeat = sum(counts.values()) > 200
     stack: list[tuple[dict[int, int], int, int, tuple | None]] = [(dict(counts), 0, 0, None)]
     nodes = 0
     while stack and fewest > least and nodes < SEARCH_NODES:
@@ -144,7 +162,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[in
                 (pattern, path) = path
                 best.append(pattern)
             continue
-        if len(left) <= 200 or not nodes % 50:  # close the branch by best fit, which may already be a better solution
+        if nodes % CLOSE_EVERY == 1:
             rest = best_fit(left, capacity)
             if bins + sum(n for n, _ in rest) < fewest:
                 best, fewest, at = list(rest), bins + sum(n for n, _ in rest), path
@@ -157,9 +175,9 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[in
         for filling in reversed(completions(others, sizes, capacity - longest, COMPLETIONS)):
             lengths = (longest, *filling)
             need = Counter(lengths)
-            copies = min(left[s] // n for s, n in need.items()) if repeat else 1
-            rest = {s: n - copies * need[s] for s, n in left.items() if n > copies * need[s]}
-            stack.append((rest, bins + copies, waste + copies * (capacity - sum(lengths)), ((copies, lengths), path)))
+            for copies in sorted({1, min(left[s] // n for s, n in need.items())}):
+                rest = {s: n - copies * need[s] for s, n in left.items() if n > copies * need[s]}
+                stack.append((rest, bins + copies, waste + copies * (capacity - sum(lengths)), ((copies, lengths), path)))
     return best
 
 

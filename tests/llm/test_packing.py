@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from parley.llm.packing import best_fit, pack_pieces, plan_bins, token_pieces
+from parley.llm.packing import best_fit, pack_pieces, plan_bins, token_ids, token_pieces
 
 
 def _fewest(sizes, capacity):
@@ -85,3 +85,9 @@ def test_pieces_round_trip(spark, tokenizer_dir):
         assert [a for a, _ in parts] == [0, *itertools.accumulate(n for _, n in parts)][:-1]
         assert sum(n for _, n in parts) <= 64
     assert pack_pieces(token_pieces(docs.limit(0), f"{tokenizer_dir}/byte_bpe_50k.tiktoken", 2, 64), 64).count() == 0
+
+
+def test_very_long_runs_of_space(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    for text in ("a" + " " * 3_000_000 + "b", "\n" * 150_000, "x" + "\t " * 80_000 + "\n.", " " * 120_000 + "\x1c" + " " * 120_000 + "'s"):
+        assert token_ids(text, f"{tokenizer_dir}/byte_bpe_50k.tiktoken") == tokenizer.encode(text, add_special_tokens=False).ids
