@@ -12,10 +12,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from parley.plans import approx, attribution, features, feed, files, speech_text, streams, walkthrough
+from parley.plans import approx, attribution, discovery, features, feed, files, speech_text, streams, walkthrough
 from parley.session import build_session
 
-_MODULES = (speech_text, features, attribution, feed, streams, files, approx, walkthrough)
+_MODULES = (speech_text, discovery, features, attribution, feed, streams, files, approx, walkthrough)
 
 
 def jobs() -> dict[str, Callable]:

@@ -27,6 +27,8 @@ TOKEN_PATTERN = rf"(?U)[^{_WS}]+"
 _KEEP_PIECE = rf"(?U)^[{_WS}]*[^{_WS}:.]+[{_WS}]+[^{_WS}:.]+(?:[{_WS}]|\z)"
 # Anchored, so a long piece without whitespace is scanned once.
 _TWO_TOKENS = rf"(?U)^[{_WS}]*[^{_WS}]+[{_WS}]+[^{_WS}]"
+# A colon in the first or second token.
+_OPENS_TURN = rf"(?U)^[{_WS}]*(?:[^{_WS}:]+[{_WS}]+)?[^{_WS}:]*:"
 # From '(' or '[' to the nearest ')' or ']' on the same line.
 ASIDE_PATTERN = r"[(\[][^\n]*?[)\]]"
 # Characters an n-gram keeps: ASCII letters, digits, '_', '-', "'", space.
@@ -117,6 +119,11 @@ def has_two_tokens(piece: Column) -> Column:
     return piece.rlike(_TWO_TOKENS)
 
 
+def opens_turn(piece: Column) -> Column:
+    """True when one of a piece's first two tokens contains a colon."""
+    return piece.rlike(_OPENS_TURN)
+
+
 def clean_paragraphs(c: Column | str, patterns: Sequence[str]) -> Column:
     """Clean each line-feed piece and drop pieces that look like another
     speaker's; rejoin survivors with line feeds ('' when none survive)."""

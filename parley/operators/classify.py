@@ -14,10 +14,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.features import NUM_BUCKETS, hashing_tf
+from parley.operators.ranking import running_total
 from parley.operators.speeches import NGRAM_SIZES
 from parley.session import path_exists
 
@@ -65,14 +66,10 @@ def _id_hash(speech_id: Column, seed: int) -> Column:
 
 
 def label_index(labels: DataFrame) -> DataFrame:
-    """(speaker, n, label_index): most frequent first, ties by byte order.
-
-    The count aggregates map-side; the ranking runs over one row per
-    distinct label (the class set of the model).
-    """
+    """(speaker, n, label_index): most frequent first, ties by byte order."""
     counts = labels.groupBy("speaker").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("speaker").asc())) - 1
-    return counts.select("speaker", "n", rank.cast("double").alias("label_index"))
+    numbers = running_total(counts, [F.col("n").desc(), F.col("speaker").asc()], F.lit(1), "number")
+    return numbers.select("speaker", "n", (F.col("number") - 1).cast("double").alias("label_index"))
 
 
 def model_input(corpus: DataFrame, sizes=NGRAM_SIZES) -> DataFrame:
@@ -169,3 +166,32 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
         return None
     last = saved_summary(spark, path).first()
     return last and PipelineModel.load(last["folder"])
+
+
+# ---------------------------------------------------------- shortlists
+
+def label_chances(model: PipelineModel, priors: dict[str, float], rows: DataFrame, prior_share: float = 0.1) -> DataFrame:
+    """Add ``ranked``: every label of ``priors`` with its ``chance``, likeliest
+    first. A chance is mostly the model's probability and to ``prior_share``
+    the label's prior, which also ranks labels that the model doesn't know."""
+    known = model.stages[-1].getLabels()
+    labels = [*known, *sorted(priors.keys() - set(known))]
+    found = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(labels) - len(known)))
+    chances = F.zip_with(found, F.lit([priors[label] * prior_share for label in labels]), lambda p, prior: p * (1 - prior_share) + prior)
+    ranked = F.zip_with(chances, F.lit(labels), lambda chance, label: F.struct((-chance).alias("less"), label.alias("label")))
+    ranked = F.transform(F.array_sort(ranked), lambda r: F.struct(r["label"].alias("label"), (-r["less"]).alias("chance")))
+    return model.transform(rows).withColumn("ranked", ranked)
+
+
+def chance_before(ranked: str, label: Column) -> Column:
+    """The chances of all labels that rank before ``label``, together."""
+    place = F.array_position(F.col(f"{ranked}.label"), label).cast("int")
+    return F.aggregate(F.slice(F.col(f"{ranked}.chance"), 1, place - 1), F.lit(0.0), lambda total, chance: total + chance)
+
+
+def shortlist(ranked: str, most_before: float) -> Column:
+    """The labels before which no more than ``most_before`` of the chances lie."""
+    start = F.struct(F.lit(0.0).alias("before"), F.array().cast("array<string>").alias("labels"))
+    taken = F.aggregate(ranked, start, lambda list_, r: F.when(list_["before"] <= most_before, F.struct(
+        (list_["before"] + r["chance"]).alias("before"), F.array_append(list_["labels"], r["label"]).alias("labels"))).otherwise(list_))
+    return taken["labels"]

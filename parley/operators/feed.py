@@ -35,6 +35,8 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
+# A delivered change with the digest of its payload, by which repeats are told.
+DELIVERY_SCHEMA = T.StructType([T.StructField("digest", T.StringType()), *CHANGE_SCHEMA.fields])
 
 QUARANTINE_COLUMNS = ["feed_id", "received_at", "channel", "reason"]
 
@@ -122,6 +124,12 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def valid_deliveries(validated: DataFrame) -> DataFrame:
+    """Valid rows with the digest of their payload, repeated deliveries included."""
+    valid = validated.where(F.col("reason").isNull())
+    return valid.withColumn("digest", payload_digest(F.col("payload"))).select(*DELIVERY_SCHEMA.names)
+
+
 def first_deliveries(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Keep the earliest delivery (received_at, then feed_id) of each
     distinct payload. ``rows`` carries a ``digest`` column.
@@ -137,9 +145,7 @@ def first_deliveries(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def valid_changes(validated: DataFrame) -> DataFrame:
     """Valid rows, repeated deliveries removed: the change table."""
-    valid = (validated.where(F.col("reason").isNull())
-             .withColumn("digest", payload_digest(F.col("payload"))))
-    return first_deliveries(valid, ["digest", *CHANGE_COLUMNS]).select(*CHANGE_COLUMNS)
+    return first_deliveries(valid_deliveries(validated), DELIVERY_SCHEMA.names).select(*CHANGE_COLUMNS)
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def parity(value: Column) -> Column:
     """'even' / 'odd' for integers (negatives included), null for null."""
     return F.when(value % 2 == 0, F.lit("even")).when(value.isNotNull(), F.lit("odd"))
+
+
+def frequent_sets(lists: DataFrame, least_share: float) -> DataFrame:
+    """Sets of at least two items found together in at least ``least_share``
+    of all rows: ``words`` in byte order and ``n_lists``.
+
+    ``lists`` has one column ``words``, arrays without repeats or nulls; a null
+    or empty one counts as a row. Found by parallel FP-growth, whose work is
+    dealt out by item.
+    """
+    rows = lists.select(F.coalesce("words", F.array()).alias("words"))
+    # A little below the share, so that rounding can't lose a set that just reaches it.
+    found = FPGrowth(itemsCol="words", minSupport=least_share * (1 - 1e-9)).fit(rows).freqItemsets
+    return (found.where((F.size("items") > 1) & (F.col("freq") >= least_share * (1 - 1e-12) * rows.count()))
+            .select(F.array_sort("items").alias("words"), F.col("freq").alias("n_lists")))

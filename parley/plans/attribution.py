@@ -10,6 +10,7 @@ checkpoint folder and reloaded by scoring jobs instead of being refitted.
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.ml import Pipeline
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.classify import (
-    ForestSettings, fit_forest, fit_hashed, fold_of, hashed_rows, label_index, load_model, model_input,
-    save_model, saved_summary, score, speaker_forest, split_of)
+    ForestSettings, chance_before, fit_forest, fit_hashed, fold_of, hashed_rows, label_chances, label_index, load_model,
+    model_input, save_model, saved_summary, score, shortlist, speaker_forest, split_of)
 from parley.operators.features import vector_entries
 from parley.operators.speeches import current_versions, trimmed_speaker, with_text_features
 from parley.plans.speech_text import current_speeches, patterns_of
@@ -184,22 +185,16 @@ def speaker_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of always naming the most frequent training speaker.
-
-    Both sides are one row per label, so the join is between two small
-    aggregates; no per-speech row meets the label table.
-    """
-    index = speaker_label_index(spark, data_dir).select("speaker", "label_index")
-    test = (current_speeches(spark, data_dir, ["speaker"])
-            .where(split_of(F.col("speech_id")) == "test")
-            .select(trimmed_speaker().alias("speaker"))
-            .where(F.col("speaker").isNotNull())
-            .groupBy("speaker").agg(F.count(F.lit(1)).alias("c")))
-    joined = test.join(index, "speaker", "full")
-    n_test = F.coalesce(F.sum("c"), F.lit(0)).cast("long")
-    n_correct = F.coalesce(F.sum(F.when(F.col("label_index") == 0, F.col("c"))), F.lit(0)).cast("long")
-    out = joined.agg(F.max(F.when(F.col("label_index") == 0, F.col("speaker"))).alias("majority_speaker"),
-                     n_test.alias("n_test"), n_correct.alias("n_correct"))
+    """Accuracy of always naming the most frequent training speaker (ties: the
+    first in byte order)."""
+    counts = (current_speeches(spark, data_dir, ["speaker"])
+              .select(trimmed_speaker().alias("speaker"), split_of(F.col("speech_id")).alias("split"))
+              .where(F.col("speaker").isNotNull())
+              .groupBy("speaker").agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n")))
+    # The smallest of (-n, speaker) is the most frequent speaker; its test speeches come along.
+    top = F.min(F.when(F.col("n_train") > 0, F.struct((-F.col("n_train")).alias("less"), "speaker", "n")))
+    out = counts.agg(top.alias("top"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_test")).select(
+        F.col("top.speaker").alias("majority_speaker"), "n_test", F.coalesce("top.n", F.lit(0)).cast("long").alias("n_correct"))
     acc = F.try_divide(F.col("n_correct").cast("double"), F.nullif(F.col("n_test"), F.lit(0)).cast("double"))
     return out.withColumns({"accuracy": acc, "test_error": F.lit(1.0) - acc})
 
@@ -212,6 +207,41 @@ def attribute_unlabeled_speeches(spark: SparkSession, data_dir: str) -> DataFram
             .select("speech_id", "predicted_speaker", "probability"))
 
 
+# ----------------------------------------------------------- shortlists
+
+COVERAGE = 0.9
+CALIBRATION_FOLDS = 3
+
+
+def speaker_shortlists(spark: SparkSession, data_dir: str, coverage: float = COVERAGE) -> DataFrame:
+    """For each labelled test speech a list of possible speakers, likeliest
+    first, which holds the right one with probability ``coverage``.
+
+    A third of the training speeches is kept out of fitting. For each of them
+    the chances that the model gives to speakers before the right one are
+    added up; lists then go as far as was needed for ``coverage`` of them
+    (split conformal prediction). The share of lists that hold their speaker and
+    their mean length are written to the folder ``coverage`` beside the result.
+    """
+    prepared = prepared_speeches(spark, data_dir, current_speeches(spark, data_dir)).where(F.col("label").isNotNull())
+    prepared = prepared.withColumn("fold", fold_of(F.col("speech_id"), CALIBRATION_FOLDS))
+    train = prepared.where(F.col("split") == "train")
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}  # the model's classes
+    priors = {label: n / sum(counts.values()) for label, n in counts.items()}
+    out = new_run_dir(spark, "shortlists")
+    model = fit_and_save(spark, train.where(F.col("fold") > 0), f"{out}/model")
+    kept_out = materialize(label_chances(model, priors, train.where(F.col("fold") == 0)).select(chance_before("ranked", F.col("label")).alias("before")))
+    n = kept_out.count()
+    needed = kept_out.orderBy("before").offset(math.ceil((n + 1) * coverage) - 1).limit(1).first()
+    lists = label_chances(model, priors, prepared.where(F.col("split") == "test")).select(
+        "speech_id", F.col("label").alias("speaker"), shortlist("ranked", needed["before"] if needed else 1.0).alias("candidates"))
+    lists.withColumn("covered", F.array_contains("candidates", F.col("speaker"))).write.parquet(f"{out}/speeches")
+    rows = spark.read.parquet(f"{out}/speeches")
+    rows.agg(F.count(F.lit(1)).alias("n_speeches"), F.avg(F.col("covered").cast("double")).alias("covered"),
+             F.avg(F.size("candidates")).alias("mean_length")).write.parquet(f"{out}/coverage")
+    return rows
+
+
 # ------------------------------------------------------ after the merge
 
 def attribution_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ deliveries, the current-version table and the merge of changes."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parley.functions import text as tx
 from parley.operators.feed import (
-    CHANGE_COLUMNS, CHANGE_SCHEMA, copy_groups, merge_changes, payload_digest, payload_text, quarantine_rows,
-    valid_changes, validate)
+    CHANGE_COLUMNS, CHANGE_SCHEMA, DELIVERY_SCHEMA, copy_groups, first_deliveries, merge_changes, payload_digest, payload_text,
+    quarantine_rows, valid_changes, valid_deliveries, validate)
 from parley.plans.speech_text import current_speeches
-from parley.session import materialize, new_run_dir, state_dir
-from parley.sources.snapshots import SnapshotTable
-from parley.sources.tables import SPEECHES_SCHEMA, input_signature, read_table
+from parley.session import materialize, new_run_dir, path_exists, state_dir
+from parley.sources.tables import read_table
 
 
 def sanitize_feed_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +71,41 @@ def merged_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speech_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the valid feed changes into the speeches table in place.
+    """Merge the valid feed changes into the speeches table.
 
-    The table lives under the session's checkpoint folder and starts as the
-    current speeches; each run commits the merge as the next version, writing
-    only the speeches that the feed names. A rerun with the same changes commits an equal table. When the speeches
-    table has changed, a new merged table starts from it.
+    The table is the current speeches and a history of the changes delivered,
+    kept under the session's checkpoint folder. Each run appends the deliveries
+    that the history doesn't hold yet, so a rerun leaves the table as it is.
+    The current row of a speech is picked from both on reading.
     """
-    base = input_signature(spark, data_dir, ["speeches"])
-    table = SnapshotTable(spark, f"{state_dir(spark, 'speeches-merged', data_dir)}/{base}", SPEECHES_SCHEMA)
-    latest = table.latest_version()
-    if latest is None:
-        table.commit(current_speeches(spark, data_dir), 0)
-        latest = 0
-    changes = materialize(feed_changes(spark, data_dir))
-    changed = changes.select("speech_id").distinct()
-    table.update(merge_changes(table.read(latest).join(changed, "speech_id", "left_semi"), changes), changed, latest + 1)
-    return table.read(latest + 1)
+    history = f"{state_dir(spark, 'speech-changes', data_dir)}/deliveries"
+    new = valid_deliveries(validate(read_table(spark, data_dir, "speech_feed")))
+    if path_exists(spark, history):
+        new = new.join(spark.read.parquet(history).select("feed_id"), "feed_id", "left_anti")
+    new.select(*DELIVERY_SCHEMA.names).write.mode("append").parquet(history)
+    held = spark.read.schema(DELIVERY_SCHEMA).parquet(history)
+    return merge_changes(current_speeches(spark, data_dir), first_deliveries(held, DELIVERY_SCHEMA.names))
+
+
+def speech_before_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid change of the feed beside the speech as the speeches table
+    held it when the change was received.
+
+    An as-of join by one sort per speech: versions and changes are merged in
+    order of time, and each change takes the version last passed. Texts are
+    reduced to their number of words before.
+    """
+    n_words = F.coalesce(F.size(tx.tokens("text")), F.lit(0))
+    versions = read_table(spark, data_dir, "speeches").select(
+        "speech_id", F.col("ingested_at").alias("at"), F.lit(False).alias("is_change"),
+        F.struct(F.col("ingested_at").alias("held_since"), "speaker", n_words.alias("n_words")).alias("held"))
+    changes = feed_changes(spark, data_dir).select(
+        "speech_id", F.col("received_at").alias("at"), F.lit(True).alias("is_change"), "feed_id", "op", "speaker", n_words.alias("n_words"))
+    so_far = Window.partitionBy("speech_id").orderBy("at", "is_change").rowsBetween(Window.unboundedPreceding, 0)
+    rows = versions.unionByName(changes, allowMissingColumns=True).withColumn("before", F.last("held", ignorenulls=True).over(so_far))
+    return rows.where("is_change").select(
+        "feed_id", "speech_id", F.col("at").alias("received_at"), "op", "before.held_since", F.col("before.speaker").alias("speaker_before"),
+        F.col("speaker").alias("speaker_after"), F.col("before.n_words").alias("n_words_before"), F.col("n_words").alias("n_words_after"))
 
 
 def feed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,30 +10,35 @@ from pyspark.sql import functions as F
 
 from parley.functions.time import utc_month_start
 from parley.operators.classify import score
+from parley.operators.feed import merge_changes
 from parley.operators.speeches import trimmed_speaker
 from parley.plans.attribution import model_dir, prepared_speeches, speaker_model
 from parley.plans.speech_text import current_speeches
 from parley.session import state_dir
-from parley.sources.tables import SPEECH_COLUMNS, input_signature, stream_location
+from parley.sources.tables import stream_location
 from parley.streaming.feed import (
-    feed_source, ingest_feed_stream, monthly_counts_stream, scoring_stream, speeches_source)
+    feed_source, ingest_feed_stream, monthly_counts_stream, scoring_stream, silence_stream, speeches_source)
 
 
 def speech_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream the feed into the speeches table (validate, quarantine,
-    deduplicate, merge) and return the table once the feed is consumed. When
-    the speeches table has changed, a new stream starts from it."""
-    root = f"{state_dir(spark, 'feed-stream', data_dir)}/{input_signature(spark, data_dir, ['speeches'])}"
+    deduplicate, merge) and return the table once the feed is consumed."""
     source = feed_source(spark, *stream_location(spark, data_dir, "speech_feed"), max_files)
-    table = ingest_feed_stream(spark, source, current_speeches(spark, data_dir), root)
-    return table.read().select(*SPEECH_COLUMNS)
+    changes = ingest_feed_stream(spark, source, state_dir(spark, "feed-changes", data_dir))
+    return merge_changes(current_speeches(spark, data_dir), changes)
+
+
+def feed_silences(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Every stretch of more than a week in which a feed channel delivered
+    nothing, those still open included."""
+    source = feed_source(spark, *stream_location(spark, data_dir, "speech_feed"), max_files)
+    return silence_stream(spark, source, state_dir(spark, "feed-silences", data_dir))
 
 
 def speech_stream_monthly_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Streamed speeches per speaker and UTC delivery month, late rows included."""
-    root = state_dir(spark, "monthly-counts", data_dir)
     source = speeches_source(spark, *stream_location(spark, data_dir, "speeches"), max_files)
-    return monthly_counts_stream(spark, source, root).read()
+    return monthly_counts_stream(spark, source, state_dir(spark, "month-counts", data_dir))
 
 
 MONTHLY_COUNTS_SQL = """
@@ -69,7 +74,6 @@ def change_scorer(spark: SparkSession, data_dir: str):
 def speech_stream_scoring(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Streamed valid upserts scored by the saved speaker model."""
     scorer = change_scorer(spark, data_dir)
-    root = f"{state_dir(spark, 'feed-scoring', data_dir)}/{model_dir(spark, data_dir).rsplit('/', 1)[-1]}"
+    root = f"{state_dir(spark, 'feed-scores', data_dir)}/{model_dir(spark, data_dir).rsplit('/', 1)[-1]}"
     source = feed_source(spark, *stream_location(spark, data_dir, "speech_feed"), max_files)
-    table = scoring_stream(spark, source, scorer, root)
-    return table.read().select("feed_id", "speech_id", "predicted_speaker", "probability")
+    return scoring_stream(spark, source, scorer, root).select("feed_id", "speech_id", "predicted_speaker", "probability")

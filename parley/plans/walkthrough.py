@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.relational import (
-    first_pair, null_safe_join, pair_combinations, pairs_only, parity)
+    first_pair, frequent_sets, null_safe_join, pair_combinations, pairs_only, parity)
 from parley.sources.tables import read_table
 
 
@@ -334,3 +334,12 @@ def parity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARITY_COUNTS_SQL = f"SELECT bag, parity, COUNT(*)::BIGINT AS n FROM ({NUMBER_PARITY_SQL}) GROUP BY 1, 2"
+
+
+# ------------------------------------------------- frequent word sets
+
+def frequent_word_sets(spark: SparkSession, data_dir: str, least_share: float = 0.01) -> DataFrame:
+    """Sets of two or more words that stand together in at least
+    ``least_share`` of all word lists, with the number of those lists."""
+    lists = read_table(spark, data_dir, "word_lists")
+    return frequent_sets(lists.select(F.array_distinct(F.array_compact("words")).alias("words")), least_share)

@@ -1,14 +1,18 @@
 """Speaker classification: split and label index against SQL, the laws of
 the forest jobs, and held-out accuracy on separable rows."""
 
+import math
 import os
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from parley.operators.classify import ForestSettings, fit_forest, score
+from parley.operators.classify import ForestSettings, chance_before, fit_forest, score, shortlist
 from parley.operators.speeches import NGRAM_SIZES
 from parley.plans import attribution as at
+from parley.plans.speech_text import speech_corpus
 from parley.sources.files import write_csv, write_json_lines
 from parley.sources.tables import read_table
 from tests.compare import assert_same_rows, duck
@@ -114,3 +118,56 @@ def test_document_frequencies_come_from_training_rows_only(spark):
     rows = rows.withColumns({f"ngrams_{n}": F.col("g") for n in NGRAM_SIZES}).withColumn("vocab", F.lit(0.5))
     model, _ = fit_forest(rows, ForestSettings(num_trees=2))
     assert {s.numDocs for s in model.stages if hasattr(s, "numDocs")} == {4}
+
+
+def test_attribution_after_merge_scores_the_merged_speeches(spark, d):
+    from parley.plans.feed import merged_speeches
+    merged = merged_speeches(spark, d).select("speech_id", "speaker", at.split_of(F.col("speech_id")).alias("split")).collect()
+    want = {r.speech_id: r.speaker.strip() for r in merged if r.split == "test" and (r.speaker or "").strip()}
+    rows = at.attribution_after_merge(spark, d).collect()
+    assert {r.speech_id: r.speaker for r in rows} == want
+    known = {r.speaker.strip() for r in merged if r.split == "train" and r.speaker}
+    assert all(r.predicted_speaker in known and r.correct == (r.predicted_speaker == r.speaker) for r in rows)
+
+
+def test_earlier_wiring_matches_plain_python(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    speeches = speech_corpus(spark, folder).select("speech_id", "ngrams_2", "vocab_score").collect()
+
+    def bucket(gram):
+        h = 0
+        for c in gram:
+            h = (h * 31 + ord(c)) % 2**32
+        return (h - 2**32 if h >= 2**31 else h) % 100
+
+    counts = {r.speech_id: Counter(map(bucket, r.ngrams_2 or [])) for r in speeches}
+    df = Counter(b for c in counts.values() for b in c)
+    want = {}
+    for r in speeches:
+        for b, n in counts[r.speech_id].items():
+            weight = n * math.log((len(speeches) + 1) / (df[b] + 1))
+            want |= {(r.speech_id, b + 100 * block): weight for block in range(3) if weight}
+        if r.vocab_score:
+            want[r.speech_id, 300] = r.vocab_score
+    rows = at.attribution_reference_parity(spark, folder).collect()
+    assert {(r[0], r[1]): r[2] for r in rows} == pytest.approx(want)
+    assert len({r.test_error for r in rows}) == 1 and (rows[0].test_error is None or 0 <= rows[0].test_error <= 1)
+
+
+def test_shortlists_go_as_far_as_their_chances(spark):
+    ranked = [("ann", 0.5), ("bob", 0.3), ("cyd", 0.15), ("dee", 0.05)]
+    row = spark.createDataFrame([(ranked,)], "ranked array<struct<label string, chance double>>")
+    before = [row.select(chance_before("ranked", F.lit(label))).first()[0] for label, _ in ranked]
+    assert before == pytest.approx([0, 0.5, 0.8, 0.95])
+    assert [row.select(shortlist("ranked", q)).first()[0] for q in (0.0, 0.6, 0.96)] == [["ann"], ["ann", "bob"], ["ann", "bob", "cyd", "dee"]]
+
+
+def test_speaker_shortlists_keep_their_promise(spark, d, split, monkeypatch):
+    monkeypatch.setattr(at, "SETTINGS", replace(at.SETTINGS, num_trees=100))
+    rows = at.speaker_shortlists(spark, d).collect()
+    train = {lab for s, lab in split.values() if s == "train" and lab}
+    assert {r.speech_id: r.speaker for r in rows} == {k: lab for k, (s, lab) in split.items() if s == "test" and lab}
+    assert all(r.candidates and set(r.candidates) <= train and len(set(r.candidates)) == len(r.candidates) for r in rows)
+    assert all(r.covered == (r.speaker in r.candidates) for r in rows)
+    known = [r.covered for r in rows if r.speaker in train]
+    assert abs(sum(known) / len(known) - 0.9) <= 1.3 / math.sqrt(len(known))

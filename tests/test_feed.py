@@ -134,7 +134,7 @@ def test_upsert_matches_rules_and_is_idempotent(spark, feed):
     assert again == first
 
 
-def test_upsert_starts_anew_from_changed_speeches(spark, sf0001, tmp_path):
+def test_upsert_takes_up_changed_speeches(spark, sf0001, tmp_path):
     d = str(tmp_path)
     pq.write_table(pq.read_table(os.path.join(sf0001, "speech_feed.parquet")), os.path.join(d, "speech_feed.parquet"))
     speeches = pq.read_table(os.path.join(sf0001, "speeches.parquet"))
@@ -159,6 +159,18 @@ def test_change_history(spark, feed):
     assert {f for f, r in got.items() if r.status == "applied"} == {fid for _, fid in winners.values()}
 
 
+def test_speech_before_change(spark, feed):
+    d, rows = feed
+    versions = {}
+    for r in pq.read_table(os.path.join(d, "speeches.parquet")).to_pylist():
+        versions.setdefault(r["speech_id"], []).append((r["ingested_at"].replace(tzinfo=None), r["speaker"], len((r["text"] or "").split())))
+    want = {}
+    for fid, c in _expected_changes(rows).items():
+        held = max((v for v in versions.get(c[2], []) if v[0] <= c[0]), key=lambda v: v[0], default=(None, None, None))
+        want[fid] = (c[2], c[0], c[4], held[0], held[1], c[5], held[2], len((c[7] or "").split()))
+    assert {r.feed_id: tuple(r)[1:] for r in fd.speech_before_change(spark, d).collect()} == want
+
+
 def test_only_one_whole_object_is_valid(spark):
     # Payloads made up for the test.
     good = '{"speech_id": 1, "version": 1, "op": "delete", "delivered_at": "2020-01-01T00:00:00Z"}'

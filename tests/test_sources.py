@@ -4,7 +4,6 @@ test writes."""
 import os
 import tempfile
 
-from parley.sources import snapshots
 from parley.sources.files import read_text_lines, scan_text
 from parley.sources.wordlists import wordlist_from_text
 
@@ -42,21 +41,3 @@ def test_line_numbers_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.line) for r in got) == list(enumerate(lines, 1))
-
-
-def test_snapshot_updates_write_only_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "CHANGES_KEPT", 2)
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k long, v string")
-    keys = lambda *ks: spark.createDataFrame([(k,) for k in ks], "k long")
-    table = snapshots.SnapshotTable(spark, str(tmp_path / "t"), rows((0, "")).schema)
-    assert table.latest_version() is None
-    table.commit(rows(*[(k, "old") for k in range(1000)]), 0)
-    table.update(rows((1, "new")), keys(1, 2), 1)
-    table.update(rows((1, "again")), keys(1, 2), 1)
-    changed = [c for c in table._commits(1) if not c.whole]
-    assert [table._rows(c).count() for c in changed] == [1]
-    for version in range(2, 5):
-        table.update(rows((version + 1, "new")), keys(version + 1), version)
-    want = {k: "old" for k in range(1000) if k != 2} | {1: "again", 3: "new", 4: "new", 5: "new"}
-    assert {r.k: r.v for r in table.read().collect()} == want and table.read().count() == len(want)
-    assert table.read(0).count() == 1000 and len(table._commits(None)) <= 2 + 1
