@@ -2,8 +2,9 @@
 
 Every document is cut into sentences, and every run of several consecutive
 sentences with enough words is hashed. A global grouping of the hashes finds
-the runs that occur more than once; a second pass over the texts removes each
-sentence covered by a run that occurred before.
+the runs that occur more than once. A second pass over the texts joins the
+places of runs that occurred before to repeated spans, and removes those that
+are long enough to be more than a coincidence.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.session import materialize
+
 MIN_SENTENCES = 2
-# Only keeps apart texts that share a few short remarks by chance ("Yes. Thank you."). A passage pasted in
-# mid-sentence loses its first sentence to the text before it, and the rest may be short.
+# Short runs find all of a repeated span, also of a passage pasted in mid-sentence, which loses its first sentence.
 MIN_WORDS = 5
+# Spans below this share their wording by chance, or are set phrases.
+MIN_SPAN_WORDS = 20
 
 # A sentence ends behind its closing marks and the white space after them.
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
@@ -53,14 +57,25 @@ def sentence_runs(text: str | None, min_sentences: int, min_words: int) -> tuple
     return sentences, [(xxhash.xxh3_64_intdigest(digests[8 * a:8 * b]), a, b) for a, b in sorted(spans)]
 
 
-def drop_repeated_passages(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
+def long_spans(sentences: list[str], repeated: np.ndarray, min_words: int) -> np.ndarray:
+    """``repeated`` without its stretches that hold fewer than ``min_words``."""
+    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+    kept = np.zeros_like(repeated)
+    for a, b in edges.reshape(-1, 2):
+        kept[a:b] = sum(len(s.split()) for s in sentences[a:b]) >= min_words
+    return kept
+
+
+def drop_repeated_passages(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS,
+                           min_span_words: int = MIN_SPAN_WORDS) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, and ``removed``, the
     number of sentences taken out.
 
     A passage stays where it occurs first: in the document of the smallest id,
     and there at its first place. Rows that share an id count as one document
     and keep what that document keeps; those without an id come last. Null
-    texts stay null. Runs are matched by 64-bit hashes.
+    texts stay null. Runs are matched by 64-bit hashes, written out once for
+    both uses.
     """
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_NO_ID)).alias("_doc"))
 
@@ -70,7 +85,7 @@ def drop_repeated_passages(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
             yield pd.DataFrame({"run": np.concatenate([np.empty(0, np.uint64), *runs]).view(np.int64),
                                 "_doc": np.repeat(frame["_doc"].to_numpy(), [len(r) for r in runs])})
 
-    runs = docs.select("_doc", "text").mapInPandas(hashes, "run long, _doc long")
+    runs = materialize(docs.select("_doc", "text").mapInPandas(hashes, "run long, _doc long"))
     repeated = (runs.groupBy("run").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))
                 .where("first < last").select("run", "first"))
     known = (runs.join(repeated, "run").where(F.col("_doc") > F.col("first"))
@@ -91,6 +106,7 @@ def drop_repeated_passages(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
                     elif run not in seen:
                         seen.add(run)
                         ends[run] = b
+                drop = long_spans(sentences, drop, min_span_words)
                 kept = text if not drop.any() else "".join(s for s, d in zip(sentences, drop) if not d)
                 rows.append((doc_id, kept, int(drop.sum())))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "removed"]).astype({"doc_id": "Int64"})

@@ -40,6 +40,15 @@ def test_later_copies_go_and_the_rest_stays(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_short_repeats_stay(spark):
+    # Set phrases of two sentences that many texts share, and one shared passage of twenty words.
+    rng = random.Random(5)
+    phrase, passage = "Thank you all. Have a good evening. ", _sentence(rng, 10) + _sentence(rng, 10)
+    rows = [(i, _sentence(rng, 12) + phrase + _sentence(rng, 12) + passage) for i in range(1, 6)]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: text if i == 1 else text.replace(passage, "") for i, text in rows}
+
+
 def test_passages_pasted_in_mid_sentence_go(spark):
     rng = random.Random(3)
     rows, kept = [], {}
