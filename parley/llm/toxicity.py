@@ -1,10 +1,11 @@
 """Toxicity scoring with a weighted finite-state pattern grammar.
 
 Each clause of a text is read as a string of word classes: insults, threats,
-targets (persons spoken to or about), negations and reporting verbs. Five
-small transducers rewrite that string in turn, each marking what it knows
-about an insult or threat: aimed at someone, negated, or reported speech. They
-are composed into one machine before use. The kinds of matches that the
+targets (persons spoken to or about), negations and reporting verbs. Small
+transducers rewrite that string in turn, each marking what it knows about an
+insult or threat: aimed at someone, negated, or reported speech. They are
+composed into two machines before use: one reads a clause forwards, the other
+backwards, for targets and reporting verbs that follow. The kinds of matches that the
 machine prints, and the abusive words themselves, are weighted by how often
 labelled texts that hold them are toxic.
 """
@@ -35,6 +36,8 @@ NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais nunca jam
 REPORTS = "said says called calls quoted wrote sagte nannte dit appelle dijo llamó".split()
 
 _CLAUSE = re.compile(r"[.,;:!?\n\r]+")
+# A reporting verb right behind a comma belongs to what was said before it.
+_REPORT_TAG = re.compile(rf"[,\"”»]+(?=\s*(?:\w+\s+)?(?:{'|'.join(REPORTS)})\b)")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _STEM_LENGTHS = (4, 5, 6)
 
@@ -73,27 +76,35 @@ def compose(first: Transducer, second: Transducer, alphabet: set[str]) -> Transd
 
 
 def _marks(trigger: str, mark: str, symbols: set[str]) -> Transducer:
-    """After ``trigger``, adds ``mark`` to every insult and threat of the clause."""
-    return Transducer({(0, trigger): (1, trigger)} | {(1, s): (1, f"{s}+{mark}") for s in symbols})
+    """After ``trigger``, adds ``mark`` to every insult and threat of the clause that lacks it."""
+    return Transducer({(0, trigger): (1, trigger)} | {(1, s): (1, f"{s}+{mark}") for s in symbols if mark not in s})
 
 
-def build_grammar() -> Transducer:
-    """The composed machine over the word classes of one clause."""
+def build_grammar() -> tuple[Transducer, Transducer]:
+    """The composed machines over the word classes of one clause: the second
+    reads what the first prints, from its end."""
     insult = Transducer({(0, "insult"): (1, "insult"), (1, "insult"): (1, "insults")})  # a second one in the clause weighs on its own
-    threat = Transducer({(0, "target"): (1, "target"), (1, "threat"): (1, "threat"), (0, "threat"): (0, "threat-word")})
-    alphabet = {"insult", "threat", "target", "negation", "report"}
-    grammar = compose(insult, threat, alphabet)
-    symbols = {"insult", "insults", "threat", "threat-word"}
+    context = {"target", "negation", "report"}
+    symbols, forwards = {"insult", "insults", "threat"}, insult
     for trigger, mark in (("target", "aimed"), ("negation", "negated"), ("report", "reported")):
-        grammar = compose(grammar, _marks(trigger, mark, symbols), alphabet)
+        forwards = compose(forwards, _marks(trigger, mark, symbols), {"insult", "threat"} | context)
         symbols |= {f"{s}+{mark}" for s in symbols}
-    return grammar
+    backwards = compose(_marks("target", "aimed", symbols), _marks("report", "reported", symbols | {f"{s}+aimed" for s in symbols}), symbols | context)
+    return forwards, backwards
 
 
-GRAMMAR = build_grammar()
+FORWARDS, BACKWARDS = build_grammar()
 _CLASSES = {w: c for c, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("threat", THREATS)) for w in words}
 
 
+def kind_prior(kind: str) -> float:
+    """How toxic a kind of match is before labelled texts say so: a threat to
+    nobody hardly is, and negated or reported abuse half as much as the rest."""
+    marks = kind.split("+")
+    prior = 0.1 if "threat" in marks and "aimed" not in marks else 0.5
+    return prior / 2 if {"negated", "reported"} & set(marks) else prior
+
+
 @dataclass
 class ToxicityModel:
     """Chances that a text is toxic: given an abusive word or word stem, as a
@@ -117,19 +128,19 @@ class ToxicityModel:
         if not weights and seen.isdisjoint(THREATS):
             return []
         found = []
-        for clause in _CLAUSE.split(lower):
+        for clause in _CLAUSE.split(_REPORT_TAG.sub(" ", lower)):
             words = _WORD.findall(clause)
             classes = [(c, weights.get(w, 1.0)) for w in words if (c := "insult" if w in weights else _CLASSES.get(w))]
             if any(c in ("insult", "threat") for c, _ in classes):
-                printed = GRAMMAR.run([c for c, _ in classes])
-                found += [(kind, p) for kind, (c, p) in zip(printed, classes) if c in ("insult", "threat")]
+                printed = BACKWARDS.run(FORWARDS.run([c for c, _ in classes])[::-1])[::-1]
+                found += [("+".join(sorted(kind.split("+"))), p) for kind, (c, p) in zip(printed, classes) if c in ("insult", "threat")]
         return found
 
     def score(self, text: str | None) -> float:
         """Chance that the text is toxic: that of any of its matches."""
         clean = 1.0 - self.unmatched
         for kind, weight in self.matches(text):
-            clean *= 1.0 - weight * self.kinds.get(kind, 0.5)
+            clean *= 1.0 - weight * self.kinds.get(kind, kind_prior(kind))
         return 1.0 - clean
 
 
@@ -182,7 +193,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = LABELL
     counted = known.mapInPandas(kinds, "kind string, toxic int").groupBy("kind").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     for row in counted.collect():
         if row["kind"]:
-            model.kinds[row["kind"]] = (row["toxic"] + 1) / (row["n"] + 2)
+            model.kinds[row["kind"]] = (row["toxic"] + 2 * kind_prior(row["kind"])) / (row["n"] + 2)
         else:
             model.unmatched = row["toxic"] / row["n"]
     return model
