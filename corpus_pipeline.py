@@ -25,12 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id of each near-duplicate group. Rows that
-    share an id are reduced to one; rows without an id are all kept."""
+    """The document of the smallest id of each near-duplicate group. Of rows
+    that share an id the one whose text comes first is kept; rows without an id
+    are all kept."""
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     kept = docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = kept.withColumn("_copy", first).where(F.col("_copy") == 1).select(*docs.columns)
+    number = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    same_id = Window.partitionBy("doc_id").orderBy("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
+    kept = kept.withColumn(number, F.row_number().over(same_id)).where(F.col(number) == 1).select(*docs.columns)
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
