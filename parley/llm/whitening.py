@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -48,7 +49,8 @@ def _centred_rows(rows: DataFrame, count: int, sums: list[int], per_block: int |
     mean = F.lit([float(s / count) for s in sums])
     centred = F.zip_with(F.col("x").cast("array<double>"), mean, lambda x, m: x - m)
     vectors = MLUtils.convertVectorColumnsFromML(rows.select("row", array_to_vector(centred).alias("vector")), "vector")
-    return IndexedRowMatrix(vectors, 0, len(sums)).toBlockMatrix(per_block or ROWS_PER_BLOCK, len(sums))
+    # Every product reads the blocks several times.
+    return IndexedRowMatrix(vectors, 0, len(sums)).toBlockMatrix(per_block or ROWS_PER_BLOCK, len(sums)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _product(left: BlockMatrix, right: BlockMatrix) -> BlockMatrix:
