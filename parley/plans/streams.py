@@ -35,6 +35,14 @@ def feed_silences(spark: SparkSession, data_dir: str, max_files: int | None = No
     return silence_stream(spark, source, state_dir(spark, "feed-silences", data_dir))
 
 
+FEED_SILENCES_SQL = """
+SELECT channel, received_at AS silent_from, next_at AS silent_until
+FROM (SELECT channel, received_at, lead(received_at) OVER (PARTITION BY channel ORDER BY received_at) AS next_at,
+             max(received_at) OVER () AS latest FROM speech_feed)
+WHERE coalesce(next_at, latest) > received_at + INTERVAL 7 DAY
+"""
+
+
 def speech_stream_monthly_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Streamed speeches per speaker and UTC delivery month, late rows included."""
     source = speeches_source(spark, *stream_location(spark, data_dir, "speeches"), max_files)
