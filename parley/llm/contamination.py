@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+# Texts whose hashes a task holds at a time.
+ROWS_AT_ONCE = 500
 
 _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -91,9 +93,10 @@ def _held_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_c
     def hash_texts(frames):
         for frame in frames:
             known = WordHashes()
-            split = map(words_of, frame["text"])
-            hashes = [np.concatenate([known.shingle_hashes(words, w) for w in widths]).view(np.int64) for words in split]
-            yield pd.DataFrame({"content": frame["content"], "hashes": hashes})
+            for at in range(0, len(frame), ROWS_AT_ONCE):
+                part = frame.iloc[at:at + ROWS_AT_ONCE]
+                hashes = [np.concatenate([known.shingle_hashes(words, w) for w in widths]).view(np.int64) for words in map(words_of, part["text"])]
+                yield pd.DataFrame({"content": part["content"].to_numpy(), "hashes": hashes})
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).where(F.col("text").isNotNull())
     if not widths:
