@@ -25,7 +25,8 @@ FEATURES = ["length", "changes", "digit_share", "letters", "covered", "path", "a
 _KEY_WORD = r"(?i:(?<![a-z])key|apikey|token(?!s|i)|secret(?!ar)|passw|passphrase|pwd|credential|auth(?!or))"
 _ASSIGNS = r"[\w-]*+[\"']?[ \t]*+[=:]{1,2}+[ \t]*+[\"']?+"
 # A quoted value reaches to its closing quote, another to white space, without the punctuation behind it.
-ASSIGNED = f"({_KEY_WORD}{_ASSIGNS})" + r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"']*[^\s"'.,;)\]}])"""
+# A match starts where a name starts that an assignment follows, so that a long name is read once.
+ASSIGNED = rf"((?<![\w-])(?=[\w-]*+[\"']?[ \t]*+[=:])(?>[\w-]*?{_KEY_WORD}){_ASSIGNS})" + r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"']*[^\s"'.,;)\]}])"""
 # Stands for a value without being one: a literal of a programming language, a placeholder, a call or a lookup.
 _REFERENCE = r"^(?:(?i:none|null|nil|true|false|undefined)$|\$[{(]|\{\{|<[^>]*>?$|[A-Za-z_][\w.]*[(\[])"
 
