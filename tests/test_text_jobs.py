@@ -2,6 +2,7 @@
 over whole tables (including the odd-rows copy)."""
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -98,3 +99,16 @@ def test_label_pattern_hits(spark, setup):
             counts[i][1] += c > 0
     got = sorted((r.pattern, r.n_matches, r.n_speeches) for r in st.label_pattern_hits(spark, d).collect())
     assert got == sorted((p, c[0], c[1]) for p, c in zip(patterns, counts))
+
+
+def test_ngram_tasks_stay_small_as_the_text_grows(spark, data_root, monkeypatch):
+    d = os.path.join(data_root, "sf0.01")
+    want = Counter()
+    for r in st.speech_ngrams(spark, d).select("speech_id", "n", "gram").collect():
+        want[r.n, r.gram] += 1
+    monkeypatch.setattr(st, "CHARACTERS_PER_TASK", 50_000)
+    speeches, parts = st.spread_speeches(spark, d, ["text"])
+    assert parts == speeches.rdd.getNumPartitions() > 10
+    counts = st.corpus_ngram_frequencies(spark, d)
+    assert counts.rdd.getNumPartitions() == parts
+    assert {(r.n, r.gram): r.occurrences for r in counts.collect()} == want
