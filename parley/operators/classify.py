@@ -5,6 +5,7 @@ StringIndexer -> RandomForestClassifier), all standard ``pyspark.ml``.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from dataclasses import asdict, dataclass
@@ -24,6 +25,7 @@ from parley.session import path_exists
 
 SPLIT_SEED = 123
 TRAIN_PERCENT = 80
+ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -109,11 +111,18 @@ def speaker_forest(settings: ForestSettings) -> RandomForestClassifier:
         maxMemoryInMB=settings.max_memory_mb)
 
 
-def fit_hashed(train: DataFrame, settings: ForestSettings) -> PipelineModel:
+def fit_hashed(train: DataFrame, settings: ForestSettings, tasks: int | None = None) -> PipelineModel:
     """Fit on :func:`hashed_rows`. The model scores such rows; it drops the
     label indexer (scoring rows need no label) and maps predictions back to
-    label strings."""
-    fitted = forest_pipeline(settings).fit(train)
+    label strings.
+
+    In each of the forest's many passes every task fills and sends statistics
+    of ``max_memory_mb``, however few rows it has. So the short rows are
+    gathered in ``tasks`` partitions (one for each core), or more where
+    these would hold over ``ROWS_PER_TASK`` rows.
+    """
+    tasks = tasks or train.sparkSession.sparkContext.defaultParallelism
+    fitted = forest_pipeline(settings).fit(train.coalesce(max(tasks, math.ceil(train.count() / ROWS_PER_TASK))))
     indexer, forest = fitted.stages[-2], fitted.stages[-1]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_speaker", labels=indexer.labels)
     return PipelineModel(stages=fitted.stages[:-2] + [forest, to_label])

@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from parley.operators import classify
 from parley.operators.classify import ForestSettings, chance_before, fit_forest, score, shortlist
 from parley.operators.speeches import NGRAM_SIZES
 from parley.plans import attribution as at
@@ -171,3 +172,22 @@ def test_speaker_shortlists_keep_their_promise(spark, d, split, monkeypatch):
     assert all(r.covered == (r.speaker in r.candidates) for r in rows)
     known = [r.covered for r in rows if r.speaker in train]
     assert abs(sum(known) / len(known) - 0.9) <= 1.3 / math.sqrt(len(known))
+
+
+def test_forest_statistics_come_from_few_tasks(spark, monkeypatch):
+    rows = spark.range(60).repartition(50).selectExpr("if(id % 2 = 0, 'ann', 'bob') label", "array('red car') g")
+    rows = classify.hashed_rows(rows.withColumns({f"ngrams_{n}": F.col("g") for n in NGRAM_SIZES}).withColumn("vocab", F.lit(0.5)), ForestSettings())
+    found = []
+
+    class Watched:
+        def fit(self, train):
+            found.append(train.rdd.getNumPartitions())
+            return pipeline.fit(train)
+
+    pipeline = classify.forest_pipeline(ForestSettings(num_trees=2))
+    monkeypatch.setattr(classify, "forest_pipeline", lambda settings: Watched())
+    classify.fit_hashed(rows, ForestSettings(num_trees=2))
+    classify.fit_hashed(rows, ForestSettings(num_trees=2), tasks=2)
+    monkeypatch.setattr(classify, "ROWS_PER_TASK", 6)
+    classify.fit_hashed(rows, ForestSettings(num_trees=2), tasks=2)
+    assert found == [spark.sparkContext.defaultParallelism, 2, 10]
