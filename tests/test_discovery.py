@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parley.operators import borrowing, retrieval, topics, wordgraph
-from parley.plans import discovery
+from parley.plans import discovery, speech_text
 from parley.plans.speech_text import main_speaker_text, speech_corpus, strip_speech_asides
 
 
@@ -184,3 +184,11 @@ def test_speech_turns(spark, data_dir):
     assert _turns("Hi all.\nHOST: Who?\nMe.\nMS. ROE: You: go") == [(1, None, "Hi all.", 2), (2, "HOST", "Who?\nMe.", 2), (3, "MS. ROE", "You: go", 2)]
     want = {(i, *turn) for i, text in texts.items() for turn in _turns(text)}
     assert {tuple(r) for r in discovery.speech_turns(spark, data_dir).collect()} == want
+
+
+def test_topic_words_are_dealt_out_by_the_amount_of_text(spark, data_root, monkeypatch):
+    found = []
+    monkeypatch.setattr(speech_text, "CHARACTERS_PER_TASK", 50_000)
+    monkeypatch.setattr(topics, "find_topics", lambda texts, n: found.append(texts.rdd.getNumPartitions()) or texts.selectExpr("id", "0 topic", "1.0D share", "words"))
+    discovery.speech_topics(spark, os.path.join(data_root, "sf0.01"))
+    assert found[0] > 10
