@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,6 +67,28 @@ def test_common_terms_lead_to_few(spark):
     _check_neighbours([tuple(r) for r in found.collect()], _vectors(docs), 5)
 
 
+def _shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_neighbours_in_slices_leave_no_shuffle_files(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, f"t{t}", 1) for i in range(300) for t in rng.sample(range(200), 12)]
+    weights = retrieval.unit_weights(spark.createDataFrame(rows, "id long, term string, n long"), 300).persist()
+    weights.count()
+    whole = {r[:3]: pytest.approx(r[3]) for r in map(tuple, retrieval.most_similar(weights, 5, leads=10).collect())}
+    before = _shuffle_files(spark)
+    monkeypatch.setattr(retrieval, "IDS_PER_SLICE", 50)
+    found = retrieval.most_similar(weights, 5, leads=10)
+    deadline = time.monotonic() + 20
+    while _shuffle_files(spark) - before and time.monotonic() < deadline:  # they are deleted in the background
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
+    assert {r[:3]: r[3] for r in map(tuple, found.collect())} == whole
+    weights.unpersist()
+
+
 def test_search(spark, data_dir):
     texts = {r[0]: re.findall(r"[^\W_]+", r[1].lower()) for r in main_speaker_text(spark, data_dir).select("speech_id", "cleaned_text").collect() if r[1] is not None}
     vocabulary = sorted({w for t in texts.values() for w in t if w.isascii()})
