@@ -102,8 +102,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<student_id:bigint,name:string,math:bigint>" in plan
 
 
-def test_speaker_counts_and_previews_do_not_read_texts(spark, data_root):
+def test_speaker_counts_and_previews_do_not_read_texts(spark, data_root, monkeypatch):
+    from parley.operators import ranking
     from parley.plans import attribution, speech_text
+    # Numbered rows are written out on the way, which would hide the scan from the plan.
+    monkeypatch.setattr(ranking, "materialize", lambda df: df)
     for job in (attribution.speaker_label_index, attribution.majority_baseline_accuracy, speech_text.latest_speeches_preview):
         schemas = [line for line in _plan(job(spark, os.path.join(data_root, "sf0.001"))).splitlines() if "ReadSchema" in line]
         assert schemas and not any("text" in line for line in schemas), job.__name__
