@@ -25,7 +25,7 @@ from parley.session import path_exists
 
 SPLIT_SEED = 123
 TRAIN_PERCENT = 80
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -118,11 +118,12 @@ def fit_hashed(train: DataFrame, settings: ForestSettings, tasks: int | None = N
 
     In each of the forest's many passes every task fills and sends statistics
     of ``max_memory_mb``, however few rows it has. So the short rows are
-    gathered in ``tasks`` partitions (one for each core), or more where
-    these would hold over ``ROWS_PER_TASK`` rows.
+    gathered in ``tasks`` partitions (one for each core), or a multiple of
+    them where these would hold over ``ROWS_PER_TASK`` rows: a few tasks more
+    than cores would leave most cores waiting at the end of every pass.
     """
     tasks = tasks or train.sparkSession.sparkContext.defaultParallelism
-    fitted = forest_pipeline(settings).fit(train.coalesce(max(tasks, math.ceil(train.count() / ROWS_PER_TASK))))
+    fitted = forest_pipeline(settings).fit(train.coalesce(tasks * max(1, math.ceil(train.count() / ROWS_PER_TASK / tasks))))
     indexer, forest = fitted.stages[-2], fitted.stages[-1]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_speaker", labels=indexer.labels)
     return PipelineModel(stages=fitted.stages[:-2] + [forest, to_label])

@@ -190,4 +190,7 @@ def test_forest_statistics_come_from_few_tasks(spark, monkeypatch):
     classify.fit_hashed(rows, ForestSettings(num_trees=2), tasks=2)
     monkeypatch.setattr(classify, "ROWS_PER_TASK", 6)
     classify.fit_hashed(rows, ForestSettings(num_trees=2), tasks=2)
-    assert found == [spark.sparkContext.defaultParallelism, 2, 10]
+    # 60 rows need 9 tasks of 7 rows; on 4 cores the ninth would run alone in every pass.
+    monkeypatch.setattr(classify, "ROWS_PER_TASK", 7)
+    classify.fit_hashed(rows, ForestSettings(num_trees=2), tasks=4)
+    assert found == [spark.sparkContext.defaultParallelism, 2, 10, 12]
