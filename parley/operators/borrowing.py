Shuffle the windows of texts once when looking for borrowed passages

Symptom: borrowed_passages wrote 819 MB and read 1027 MB of shuffle data for 0.04 GB of speeches.
Evidence: Every eight-word window was built and shuffled twice, 257 MB to find its earliest text and 290 MB to join that text back to the window.
Fix: The earliest text is now taken by a window function over equal windows, so one shuffle (293 MB) serves both and the join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 1005 s, shuffle 8.58 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 973 -> 210 MB; at 6 GB of input CPU 7370 -> 4563 s, shuffle 52.28 -> 36.13 GB, spill 23.46 -> 4.21 GB, read 2.42 -> 2.42 GB, longest task 241 -> 164 s, peak JVM execution memory of a task 4331 -> 1109 MB; with hot keys, at 1 GB of input CPU 1572 -> 845 s, shuffle 8.58 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 973 -> 210 MB.

@@ -15,15 +15,15 @@ def borrowed_passages(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     ``tokens``. Returns ``id``, ``start`` (from 1), ``n_tokens``, ``passage``
     and ``first_id``, the earliest text with the passage's first window.
 
-    The earliest text of every window is found by an aggregation that combines
-    before its shuffle, so a window that many texts repeat never pairs them.
+    The windows are shuffled once. Each then sees only the earliest text among
+    its equals, so a window that many texts repeat never pairs them.
     """
     last = F.size("tokens") - window + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last))
     windows = texts.select("id", "at", F.explode(F.transform(starts, lambda i: F.struct(
         i.alias("start"), F.unhex(F.md5(F.array_join(F.slice("tokens", i, window), " "))).alias("window")))).alias("w")).select("id", "at", "w.*")
-    firsts = windows.groupBy("window").agg(F.min(F.struct("at", "id"))["id"].alias("first_id"))
-    borrowed = windows.join(firsts, "window").where(F.col("first_id") != F.col("id")).select("id", "start", "first_id")
+    first = F.min(F.struct("at", "id")).over(Window.partitionBy("window"))
+    borrowed = windows.withColumn("first_id", first["id"]).where(F.col("first_id") != F.col("id")).select("id", "start", "first_id")
 
     # A window that starts behind the end of the one before it, with at least one token between them, opens a new passage.
     in_order = Window.partitionBy("id").orderBy("start")

@@ -160,6 +160,15 @@ def test_borrowed_passages(spark):
         assert {tuple(r) for r in borrowing.borrowed_passages(table, n).collect()} == _borrowed(texts, n)
 
 
+def test_borrowed_passages_of_odd_rows(spark):
+    # Made-up rows: no id, no time, no tokens, a missing token, and an id that comes three times.
+    rows = [(1, 5, ["a", "b", "c"]), (2, None, ["a", "b"]), (None, 1, ["b", "c"]), (3, 9, None), (3, 9, ["a", "b"]), (3, 10, ["x", "a", "b"]),
+            (4, 9, []), (5, 9, ["x", None, "a"]), (6, 10, ["x", None, "y"])]
+    found = borrowing.borrowed_passages(spark.createDataFrame(rows, "id long, at int, tokens array<string>"), 2).collect()
+    assert sorted(map(tuple, found), key=repr) == [
+        (1, 1, 2, "a b", 2), (3, 1, 3, "a b", 2), (3, 1, 3, "x a b", 2), (3, 1, 3, None, 2), (6, 1, 2, "x", 5)]
+
+
 def _importance(pairs):
     words = sorted({w for pair in pairs for w in pair})
     at = {w: i for i, w in enumerate(words)}

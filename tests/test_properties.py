@@ -110,3 +110,9 @@ def test_speaker_counts_and_previews_do_not_read_texts(spark, data_root, monkeyp
     for job in (attribution.speaker_label_index, attribution.majority_baseline_accuracy, speech_text.latest_speeches_preview):
         schemas = [line for line in _plan(job(spark, os.path.join(data_root, "sf0.001"))).splitlines() if "ReadSchema" in line]
         assert schemas and not any("text" in line for line in schemas), job.__name__
+
+
+def test_windows_of_texts_are_made_and_shuffled_once(spark):
+    from parley.operators.borrowing import borrowed_passages
+    plan = _plan(borrowed_passages(spark.createDataFrame([(1, 1, ["a"])], "id long, at int, tokens array<string>")))
+    assert plan.count(") Generate\n") == 1 and plan.count("hashpartitioning(window#") == 1
