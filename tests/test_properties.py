@@ -5,6 +5,7 @@ import contextlib
 import io
 import math
 import os
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as hs
@@ -116,3 +117,15 @@ def test_windows_of_texts_are_made_and_shuffled_once(spark):
     from parley.operators.borrowing import borrowed_passages
     plan = _plan(borrowed_passages(spark.createDataFrame([(1, 1, ["a"])], "id long, at int, tokens array<string>")))
     assert plan.count(") Generate\n") == 1 and plan.count("hashpartitioning(window#") == 1
+
+
+def test_counted_phrases_of_all_years_are_shuffled_once(spark, data_root):
+    from parley.plans import speech_text
+    # As on large tables, where Spark broadcasts no side of a join by itself.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(speech_text.rising_phrases_by_year(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and re.findall(r"hashpartitioning\((\w+)#.*gram#|hashpartitioning\((gram)#", plan) == [("", "gram")]

@@ -219,6 +219,19 @@ def test_rising_phrases(spark, corpus):
         assert math.isclose(r.growth, share, rel_tol=1e-6)
 
 
+def test_rising_phrases_of_odd_rows(spark, tmp_path):
+    # Made-up speeches: a year without any before it, an empty year between two, no time, no text, an id that comes twice.
+    now = dt.datetime(2024, 1, 1)
+    said = [(1, 2001, "red fox"), (2, 2002, "red fox red fox"), (3, 2002, "old oak"), (4, 2004, "old oak"), (5, 2005, None), (6, None, "red fox"),
+            (7, 2010, "привет мир"), (8, 2011, "привет мир"), (8, 2011, "привет мир"), (9, 2011, "red fox")]
+    rows = [(i, None, None, year and dt.datetime(year, 6, 1), now, None, text) for i, year, text in said]
+    spark.createDataFrame(rows, SPEECHES_SCHEMA).write.parquet(f"{tmp_path}/speeches.parquet")
+    spark.createDataFrame([], "position int, pattern string").write.parquet(f"{tmp_path}/speaker_labels.parquet")
+    spark.createDataFrame([], "list_name string, word string").write.parquet(f"{tmp_path}/stopwords.parquet")
+    got = [tuple(r) for r in st.rising_phrases_by_year(spark, str(tmp_path)).orderBy("year", "rank").collect()]
+    assert got == [(2002, 1, "fox red", 1, 0, 0.25), (2002, 2, "old oak", 1, 0, 0.25), (2011, 1, "red fox", 1, 0, 0.5)]
+
+
 def test_speaker_name_directory(spark, tmp_path):
     now = dt.datetime(2024, 1, 1)
     names = ["Ann Roe", "Ann Roe", " Ann Roe ", "ANN  ROE", "ann roe", "Bo", "bo", "Zoë", "Zoe", "", " \t", None]
